@@ -50,3 +50,31 @@ def nearest_by_run(run: Column, x: Column, centroids: Mapping[str, Sequence[floa
         branch = nearest_1d(x, cs)
         expr = F.when(run == F.lit(name), branch) if expr is None else expr.when(run == F.lit(name), branch)
     return expr
+
+
+def nearest_by_run_lookup(run: Column, x: Column, centroids: Mapping[str, Sequence[float]]) -> Column:
+    """Like :func:`nearest_by_run`, with the centroids held as one map literal.
+
+    Iterative loops change the centroids every pass.  Kept as a complex
+    literal and read through ``transform``, they do not appear in generated
+    code, so each pass reuses the compiled stage instead of compiling anew.
+    """
+    table = F.create_map(
+        *[x for r, cs in centroids.items() for x in (F.lit(r), F.array(*[F.lit(float(c)) for c in cs]))]
+    )
+    pairs = F.transform(
+        F.element_at(table, run), lambda c, i: F.struct(F.abs(x - c).alias("d"), i.alias("id"))
+    )
+    return F.array_min(pairs).getField("id")
+
+
+def nearest_2d_lookup(x: Column, y: Column, centroids: Sequence[tuple[float, float]]) -> Column:
+    """Like :func:`nearest_2d`, with the centroids as one array literal (see above)."""
+    table = F.array(*[F.struct(F.lit(float(a)).alias("cx"), F.lit(float(b)).alias("cy")) for a, b in centroids])
+    pairs = F.transform(
+        table,
+        lambda c, i: F.struct(
+            F.sqrt(F.pow(x - c.getField("cx"), 2) + F.pow(y - c.getField("cy"), 2)).alias("d"), i.alias("id")
+        ),
+    )
+    return F.array_min(pairs).getField("id")

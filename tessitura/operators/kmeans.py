@@ -22,11 +22,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessitura.functions.nearest import nearest_1d, nearest_2d, nearest_by_run
+from tessitura.session import materialize
+from tessitura.functions.nearest import nearest_1d, nearest_2d, nearest_2d_lookup, nearest_by_run_lookup
 
 RUN, X, Y, N, CLUSTER = "run", "x", "y", "n", "cluster_id"
 
@@ -129,7 +129,8 @@ def lloyd_1d(
 
     Each pass is one aggregation over the histogram grouped by (run, cluster).
     With ``stop_when_stable`` a run stops at the first assignment equal to the
-    previous one.
+    previous one.  ``hist`` should be materialized (checkpointed or cached):
+    every pass reads it.
     """
     if max_iter < 1:
         raise ValueError("max_iter must be at least 1")
@@ -137,48 +138,45 @@ def lloyd_1d(
     previous: dict[str, list[float]] | None = None
     active = set(centroids)
     result = LloydResult({}, {}, {}, {}, {})
-    cached = hist.select(RUN, X, N).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for p in range(1, max_iter + 1):
-            runs = {r: centroids[r] for r in sorted(active)}
-            part = cached if len(runs) == len(centroids) else cached.where(F.col(RUN).isin(list(runs)))
-            cid = nearest_by_run(F.col(RUN), F.col(X), runs)
-            aggs = [F.sum(N).alias("size"), F.sum(F.col(X) * F.col(N)).alias("total")]
-            df = part.withColumn(CLUSTER, cid)
-            if stop_when_stable and previous is not None:
-                prev_cid = nearest_by_run(F.col(RUN), F.col(X), {r: previous[r] for r in runs})
-                df = df.withColumn("changed", F.when(F.col(CLUSTER) != prev_cid, F.col(N)).otherwise(F.lit(0)))
-                aggs.append(F.sum("changed").alias("changed"))
-            rows = df.groupBy(RUN, CLUSTER).agg(*aggs).collect()
-            stats: dict[str, dict[int, tuple[int, float, int]]] = {r: {} for r in runs}
-            for row in rows:
-                changed = row["changed"] if "changed" in row.asDict() else None
-                stats[row[RUN]][row[CLUSTER]] = (int(row["size"]), float(row["total"]), changed)
-            new_centroids = dict(centroids)
-            for r, cs in runs.items():
-                k = len(cs)
-                sizes = [stats[r].get(j, (0, 0.0, 0))[0] for j in range(k)]
-                means = [stats[r][j][1] / stats[r][j][0] if j in stats[r] else None for j in range(k)]
-                result.centroids[r] = list(cs)
-                result.sizes[r] = sizes
-                result.member_means[r] = means
-                result.next_centroids[r] = [m if m is not None else 0.0 for m in means]
-                result.passes[r] = p
-                stable = (
-                    stop_when_stable
-                    and previous is not None
-                    and sum((v[2] or 0) for v in stats[r].values()) == 0
-                )
-                if stable:
-                    active.discard(r)
-                else:
-                    new_centroids[r] = result.next_centroids[r]
-            result.history.append({r: list(cs) for r, cs in runs.items()})
-            if not active or p == max_iter:
-                break
-            previous, centroids = centroids, new_centroids
-    finally:
-        cached.unpersist()
+    cached = hist.select(RUN, X, N)
+    for p in range(1, max_iter + 1):
+        runs = {r: centroids[r] for r in sorted(active)}
+        part = cached if len(runs) == len(centroids) else cached.where(F.col(RUN).isin(list(runs)))
+        cid = nearest_by_run_lookup(F.col(RUN), F.col(X), runs)
+        aggs = [F.sum(N).alias("size"), F.sum(F.col(X) * F.col(N)).alias("total")]
+        df = part.withColumn(CLUSTER, cid)
+        if stop_when_stable and previous is not None:
+            prev_cid = nearest_by_run_lookup(F.col(RUN), F.col(X), {r: previous[r] for r in runs})
+            df = df.withColumn("changed", F.when(F.col(CLUSTER) != prev_cid, F.col(N)).otherwise(F.lit(0)))
+            aggs.append(F.sum("changed").alias("changed"))
+        rows = df.groupBy(RUN, CLUSTER).agg(*aggs).collect()
+        stats: dict[str, dict[int, tuple[int, float, int]]] = {r: {} for r in runs}
+        for row in rows:
+            changed = row["changed"] if "changed" in row.asDict() else None
+            stats[row[RUN]][row[CLUSTER]] = (int(row["size"]), float(row["total"]), changed)
+        new_centroids = dict(centroids)
+        for r, cs in runs.items():
+            k = len(cs)
+            sizes = [stats[r].get(j, (0, 0.0, 0))[0] for j in range(k)]
+            means = [stats[r][j][1] / stats[r][j][0] if j in stats[r] else None for j in range(k)]
+            result.centroids[r] = list(cs)
+            result.sizes[r] = sizes
+            result.member_means[r] = means
+            result.next_centroids[r] = [m if m is not None else 0.0 for m in means]
+            result.passes[r] = p
+            stable = (
+                stop_when_stable
+                and previous is not None
+                and sum((v[2] or 0) for v in stats[r].values()) == 0
+            )
+            if stable:
+                active.discard(r)
+            else:
+                new_centroids[r] = result.next_centroids[r]
+        result.history.append({r: list(cs) for r, cs in runs.items()})
+        if not active or p == max_iter:
+            break
+        previous, centroids = centroids, new_centroids
     return result
 
 
@@ -188,33 +186,30 @@ def lloyd_2d(hist2: DataFrame, seeds: Sequence[tuple[float, float]], max_iter: i
         raise ValueError("max_iter must be at least 1")
     centroids = [(float(a), float(b)) for a, b in seeds]
     result = LloydResult({}, {}, {}, {}, {})
-    cached = hist2.select(X, Y, N).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for p in range(1, max_iter + 1):
-            rows = (
-                cached.withColumn(CLUSTER, nearest_2d(F.col(X), F.col(Y), centroids))
-                .groupBy(CLUSTER)
-                .agg(
-                    F.sum(N).alias("size"),
-                    F.sum(F.col(X) * F.col(N)).alias("sx"),
-                    F.sum(F.col(Y) * F.col(N)).alias("sy"),
-                )
-                .collect()
+    cached = hist2.select(X, Y, N)
+    for p in range(1, max_iter + 1):
+        rows = (
+            cached.withColumn(CLUSTER, nearest_2d_lookup(F.col(X), F.col(Y), centroids))
+            .groupBy(CLUSTER)
+            .agg(
+                F.sum(N).alias("size"),
+                F.sum(F.col(X) * F.col(N)).alias("sx"),
+                F.sum(F.col(Y) * F.col(N)).alias("sy"),
             )
-            stats = {r[CLUSTER]: (int(r["size"]), float(r["sx"]), float(r["sy"])) for r in rows}
-            k = len(centroids)
-            sizes = [stats.get(j, (0, 0.0, 0.0))[0] for j in range(k)]
-            means = [(stats[j][1] / stats[j][0], stats[j][2] / stats[j][0]) if j in stats else None for j in range(k)]
-            result.centroids["xy"] = list(centroids)
-            result.sizes["xy"] = sizes
-            result.member_means["xy"] = means
-            result.next_centroids["xy"] = [m if m is not None else (0.0, 0.0) for m in means]
-            result.passes["xy"] = p
-            result.history.append({"xy": list(centroids)})
-            if p < max_iter:
-                centroids = result.next_centroids["xy"]
-    finally:
-        cached.unpersist()
+            .collect()
+        )
+        stats = {r[CLUSTER]: (int(r["size"]), float(r["sx"]), float(r["sy"])) for r in rows}
+        k = len(centroids)
+        sizes = [stats.get(j, (0, 0.0, 0.0))[0] for j in range(k)]
+        means = [(stats[j][1] / stats[j][0], stats[j][2] / stats[j][0]) if j in stats else None for j in range(k)]
+        result.centroids["xy"] = list(centroids)
+        result.sizes["xy"] = sizes
+        result.member_means["xy"] = means
+        result.next_centroids["xy"] = [m if m is not None else (0.0, 0.0) for m in means]
+        result.passes["xy"] = p
+        result.history.append({"xy": list(centroids)})
+        if p < max_iter:
+            centroids = result.next_centroids["xy"]
     return result
 
 
@@ -248,7 +243,7 @@ def kmeans_1d(df: DataFrame, col: str, max_iter: int = 10, seeds: Sequence[float
 
     Returns the rows labelled with their last assignment and the loop result.
     """
-    hist = value_histogram(df, [col], ["v"])
+    hist = materialize(value_histogram(df, [col], ["v"]))
     start = {"v": list(seeds)} if seeds is not None else max_min_mean_seeds(hist)
     res = lloyd_1d(hist, start, max_iter)
     return assign_nearest(df, col, res.centroids["v"]), res
@@ -258,5 +253,5 @@ def kmeans_2d(
     df: DataFrame, x_col: str, y_col: str, seeds: Sequence[tuple[float, float]], max_iter: int = 10
 ) -> tuple[DataFrame, LloydResult]:
     """2-D k-means of two columns from given seeds."""
-    res = lloyd_2d(point_histogram_2d(df, x_col, y_col), seeds, max_iter)
+    res = lloyd_2d(materialize(point_histogram_2d(df, x_col, y_col)), seeds, max_iter)
     return assign_euclidean(df, x_col, y_col, res.centroids["xy"]), res

@@ -15,12 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessitura.functions.nearest import nearest_1d, nearest_by_run
+from tessitura.functions.nearest import nearest_1d, nearest_by_run_lookup
 from tessitura.operators import kmeans as km
 from tessitura.operators.points import TIER_MEASURES, song_points
 from tessitura.operators.profile import approx_quantiles, cluster_stats, dispersion, weighted_profile
 from tessitura.operators.tiers import tier_column, tier_column_by_run, tier_names
-from tessitura.session import ensure_checkpoint_dir, scratch_path
+from tessitura.session import ensure_checkpoint_dir, materialize, scratch_path
 from tessitura.sources import tables
 from tessitura.sources.text_files import read_assignments, write_assignments
 
@@ -64,7 +64,7 @@ class TierModel:
 
     def labelled_histogram(self) -> DataFrame:
         """The value histogram with the last assignment: run, x, n, cluster_id, tier."""
-        cid = nearest_by_run(F.col(km.RUN), F.col(km.X), self.centroids)
+        cid = nearest_by_run_lookup(F.col(km.RUN), F.col(km.X), self.centroids)
         return self.hist.withColumn(km.CLUSTER, cid).withColumn(
             "tier", tier_column_by_run(F.col(km.RUN), F.col(km.CLUSTER), self.tiers)
         )
@@ -170,7 +170,7 @@ def kmeans_one_pass(spark: SparkSession, base_dir: str) -> DataFrame:
     points = song_points(tables.songs(spark, base_dir), TIER_MEASURES)
     hist = km.value_histogram(points, TIER_MEASURES).checkpoint()
     seeds = km.max_min_mean_seeds(hist)
-    labelled = hist.withColumn(km.CLUSTER, nearest_by_run(F.col(km.RUN), F.col(km.X), seeds))
+    labelled = hist.withColumn(km.CLUSTER, nearest_by_run_lookup(F.col(km.RUN), F.col(km.X), seeds))
     sums = labelled.groupBy(km.RUN, km.CLUSTER).agg(F.sum(km.N).alias("n"), F.sum(F.col(km.X) * F.col(km.N)).alias("t"))
     every = hist.select(km.RUN).distinct().select(km.RUN, F.explode(F.sequence(F.lit(0), F.lit(2))).alias(km.CLUSTER))
     return every.join(sums, [km.RUN, km.CLUSTER], "left").select(
@@ -209,11 +209,11 @@ def kmeans_k_sweep(spark: SparkSession, base_dir: str, k_values: Sequence[int] =
     points = song_points(tables.songs(spark, base_dir), TIER_MEASURES)
     base = km.value_histogram(points, TIER_MEASURES).checkpoint()
     seeds = km.range_seeds(base, k_values)
-    hist = base.select(
-        F.concat_ws("|", km.RUN, F.explode(F.array(*[F.lit(str(k)) for k in k_values]))).alias(km.RUN), km.X, km.N
-    )
+    hist = materialize(base.select(km.RUN, F.explode(F.array(*[F.lit(str(k)) for k in k_values])).alias("k"), km.X, km.N).select(
+        F.concat_ws("|", km.RUN, "k").alias(km.RUN), km.X, km.N
+    ))
     res = km.lloyd_1d(hist, seeds, MAX_ITER)
-    labelled = hist.withColumn(km.CLUSTER, nearest_by_run(F.col(km.RUN), F.col(km.X), res.centroids))
+    labelled = materialize(hist.withColumn(km.CLUSTER, nearest_by_run_lookup(F.col(km.RUN), F.col(km.X), res.centroids)))
     disp = dispersion(labelled)
     nonempty = labelled.groupBy(km.RUN).agg(F.countDistinct(km.CLUSTER).alias("n_clusters"))
     return disp.join(nonempty, km.RUN).select(
@@ -337,7 +337,7 @@ def seed_sensitivity(spark: SparkSession, base_dir: str, seed: int = RANDOM_SEED
 
 
 def _combined(points: DataFrame, seeds) -> tuple[DataFrame, list[str | None]]:
-    res = km.lloyd_2d(km.point_histogram_2d(points, "song_hotness", "artist_hotness"), seeds, MAX_ITER)
+    res = km.lloyd_2d(materialize(km.point_histogram_2d(points, "song_hotness", "artist_hotness")), seeds, MAX_ITER)
     tiers = tier_names(res.member_means["xy"], COMBINED_NAMES)
     cs = res.centroids["xy"]
     lab = km.assign_euclidean(points, "song_hotness", "artist_hotness", cs)

@@ -39,3 +39,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable, pointing it at the shared root."""
     shared_root(spark)
+
+
+def materialize(df):
+    """Checkpoint a small intermediate that several jobs read, cutting its lineage.
+
+    The checkpoint lands in the shared folder, so a lost executor does not
+    force the scan and shuffle that produced it to run again.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
