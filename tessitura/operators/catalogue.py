@@ -37,10 +37,15 @@ def stored_order():
     return dl.stored_version_order()
 
 
-def newest_versions(versions: DataFrame, keys: list[str], value_cols: list[str]) -> DataFrame:
-    """Per key, the values of the version with the greatest ``version`` struct."""
+def newest_versions(versions: DataFrame, keys: list[str], value_cols: list[str], tiebreak: bool = False) -> DataFrame:
+    """Per key, the values of the version with the greatest ``version`` struct.
+
+    With ``tiebreak`` equal versions are settled by the greatest values, so
+    repeated stored rows that disagree still give one deterministic answer.
+    """
     payload = F.struct(*[F.col(c) for c in value_cols])
-    return versions.groupBy(*keys).agg(F.max_by(payload, F.col("version")).alias("v")).select(
+    order = F.struct(F.col("version"), payload) if tiebreak else F.col("version")
+    return versions.groupBy(*keys).agg(F.max_by(payload, order).alias("v")).select(
         *keys, *[F.col(f"v.{c}").alias(c) for c in value_cols]
     )
 
@@ -65,7 +70,7 @@ def merge_artist_terms(terms: DataFrame, deliveries: DataFrame) -> DataFrame:
         .where((F.col("artist_id") != "") & (F.col("term") != ""))
         .select(dl.version_order(1).alias("version"), "artist_id", "term", "term_freq", "term_weight")
     )
-    return newest_versions(stored.unionByName(delivered), ["artist_id", "term"], ["term_freq", "term_weight"])
+    return newest_versions(stored.unionByName(delivered), ["artist_id", "term"], ["term_freq", "term_weight"], tiebreak=True)
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:

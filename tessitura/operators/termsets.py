@@ -48,37 +48,36 @@ def seed_term_centroids(top: DataFrame, term_sets: DataFrame) -> DataFrame:
     )
 
 
-def _literal_set(terms: Sequence[str]) -> Column:
-    return F.array(*[F.lit(t) for t in terms]).cast("array<string>")
+def centroid_literal(centroids: Sequence[Sequence[str]]) -> Column:
+    """All centroids as one array-of-arrays literal.
+
+    Read through ``transform``, the literal stays out of generated code, so a
+    pass with new centroids reuses the compiled stage of the previous one.
+    """
+    return F.array(*[F.array(*[F.lit(t) for t in c]).cast("array<string>") for c in centroids])
 
 
-def overlap_columns(terms: Column, centroids: Sequence[Sequence[str]]) -> list[Column]:
-    return [F.size(F.array_intersect(terms, _literal_set(c))) for c in centroids]
+def _scores(terms: Column, centroids: Sequence[Sequence[str]]) -> Column:
+    return F.transform(
+        centroid_literal(centroids),
+        lambda c, i: F.struct(F.size(F.array_intersect(terms, c)).alias("shared"), i.alias("cluster_id")),
+    )
 
 
 def term_overlap(term_sets: DataFrame, centroids: Sequence[Sequence[str]]) -> DataFrame:
     """One row per (artist, centroid): the number of shared distinct tags."""
-    pairs = F.array(
-        *[
-            F.struct(F.lit(j).alias("cluster_id"), s.alias("shared"))
-            for j, s in enumerate(overlap_columns(F.col("terms"), centroids))
-        ]
-    )
-    return term_sets.select("artist_id", F.inline(pairs)).select(
+    return term_sets.select("artist_id", F.inline(_scores(F.col("terms"), centroids))).select(
         "artist_id", F.col("cluster_id").cast("int"), F.col("shared").cast("int")
     )
 
 
 def best_overlap(terms: Column, centroids: Sequence[Sequence[str]]) -> Column:
     """Struct (shared, neg_id) of the best centroid: most shared, then lowest id."""
-    return F.array_max(
-        F.array(
-            *[
-                F.struct(s.alias("shared"), F.lit(-j).alias("neg_id"))
-                for j, s in enumerate(overlap_columns(terms, centroids))
-            ]
-        )
+    ranked = F.transform(
+        _scores(terms, centroids),
+        lambda s: F.struct(s.getField("shared").alias("shared"), (-s.getField("cluster_id")).alias("neg_id")),
     )
+    return F.array_max(ranked)
 
 
 def assign_by_overlap(term_sets: DataFrame, centroids: Sequence[Sequence[str]]) -> DataFrame:
