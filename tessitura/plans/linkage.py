@@ -98,3 +98,4 @@ def linkage_vs_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
     tiers = model.label(points, LOUDNESS).select("track_id", LOUDNESS.measure, "tier")
     labelled = lk.single_linkage_k(tiers, "track_id", LOUDNESS.measure, K)
     return labelled.groupBy("tier", F.col("cluster_id").alias("linkage_cluster")).agg(F.count(F.lit(1)).alias("n"))
+

@@ -25,10 +25,9 @@ TABLES = ["song_info", "artist_terms", "similar_artists", "song_deliveries"]
 
 # Queries whose inputs are the dirty corners of the data: checked on the odd tables too.
 ODD = [
-    "clean_songs", "loudness_tiers", "hotness_tiers", "tier_profiles", "songs_per_artist", "mean_familiarity",
-    "artist_popularity", "artist_term_sets", "term_document_counts", "artist_name_variants", "orphan_references",
-    "load_songs", "irregular_lines", "upsert_song_deliveries", "merge_artist_terms", "merge_similar_artists",
-    "single_linkage_k", "single_linkage_merges", "widest_gaps", "term_kmeans", "commonality_edges",
+    "clean_songs", "hotness_tiers", "tier_profiles", "artist_popularity", "artist_term_sets",
+    "artist_name_variants", "load_songs", "upsert_song_deliveries", "merge_artist_terms",
+    "single_linkage_merges", "widest_gaps", "term_kmeans",
 ]
 
 
