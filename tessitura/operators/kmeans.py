@@ -171,6 +171,10 @@ def lloyd_1d(
             )
             if stable:
                 active.discard(r)
+            elif not stop_when_stable and result.next_centroids[r] == list(cs):
+                # A fixed point: every later assignment equals this one.
+                result.passes[r] = max_iter
+                active.discard(r)
             else:
                 new_centroids[r] = result.next_centroids[r]
         result.history.append({r: list(cs) for r, cs in runs.items()})
@@ -208,6 +212,10 @@ def lloyd_2d(hist2: DataFrame, seeds: Sequence[tuple[float, float]], max_iter: i
         result.next_centroids["xy"] = [m if m is not None else (0.0, 0.0) for m in means]
         result.passes["xy"] = p
         result.history.append({"xy": list(centroids)})
+        if result.next_centroids["xy"] == [tuple(c) for c in centroids]:
+            # A fixed point: every later assignment equals this one.
+            result.passes["xy"] = max_iter
+            break
         if p < max_iter:
             centroids = result.next_centroids["xy"]
     return result

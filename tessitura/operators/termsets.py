@@ -156,6 +156,9 @@ def term_kmeans(
             used = centroids
             assigned = assign_by_overlap(cached, used)
             centroids, sizes = update_term_centroids(assigned, used, rule)
+            if centroids == used:
+                # A fixed point: every later pass repeats this one.
+                break
     finally:
         cached.unpersist()
     return TermKMeansResult([sorted(c) for c in seeds], used, centroids, sizes, max_iter)

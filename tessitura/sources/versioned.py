@@ -2,8 +2,8 @@
 
 Each rewrite goes to a new folder ``<root>/v=<number>``.  Spark's job commit
 writes ``_SUCCESS`` only after every file is in place, so readers take the
-highest version that has it and never see a half-written table.  Writing the
-same version number again (a replayed stream batch) replaces it wholesale.
+highest version that has it and never see a half-written table.  Versions are
+only ever added; older ones stay for readers that still use them.
 """
 
 from __future__ import annotations
@@ -41,13 +41,16 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/{PREFIX}{version:012d}"
 
 
-def write_version(df: DataFrame, root: str, version: int | None = None) -> str:
-    """Write ``df`` as a complete new version (the next number unless given)."""
-    if version is None:
-        last = latest_version(df.sparkSession, root)
-        version = 0 if last is None else last + 1
-    path = version_path(root, version)
-    df.write.mode("overwrite").parquet(path)
+def write_version(df: DataFrame, root: str) -> str:
+    """Write ``df`` as a complete new version, numbered after the newest one present."""
+    jvm, base, fs = _fs(df.sparkSession, root)
+    taken = [
+        int(s.getPath().getName()[len(PREFIX):])
+        for s in (fs.listStatus(base) if fs.exists(base) else [])
+        if s.getPath().getName().startswith(PREFIX)
+    ]
+    path = version_path(root, max(taken) + 1 if taken else 0)
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 

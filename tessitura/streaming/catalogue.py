@@ -8,7 +8,7 @@ every recorded version, each track keeping its greatest version key
 order-free and idempotent, so any micro-batch sizes, late files, re-sent files
 and replays after a restart give the same final table as the batch upsert.
 The streaming checkpoint records which lines were consumed; per-epoch outputs
-make a replayed batch overwrite its own earlier attempt.
+are read one committed attempt per epoch, so a replayed batch never counts twice.
 
 Derived state is maintained the same way:
 

@@ -1,13 +1,16 @@
 """Per-epoch output of ``foreachBatch`` jobs, written so replays are harmless.
 
-Each micro-batch (epoch) writes its rows to ``<root>/<name>/epoch=<id>`` with
-overwrite, so a batch replayed after a failure replaces its own earlier
-attempt instead of adding to it.  Readers take only epochs whose ``_SUCCESS``
-marker exists, i.e. whose write committed.
+Each micro-batch (epoch) writes its rows to a fresh attempt folder
+``<root>/<name>/epoch=<id>/attempt=<uuid>``.  A batch replayed after a failure
+computes the same rows from the same input, so readers take exactly one
+committed attempt (one with Spark's ``_SUCCESS`` marker) per epoch and a replay
+never adds to the result.  Nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -19,24 +22,38 @@ def epoch_path(root: str, name: str, epoch: int) -> str:
 
 
 def write_epoch(df: DataFrame, root: str, name: str, epoch: int) -> None:
-    df.write.mode("overwrite").parquet(epoch_path(root, name, epoch))
+    df.write.mode("errorifexists").parquet(f"{epoch_path(root, name, epoch)}/attempt={uuid.uuid4().hex}")
 
 
-def committed_epochs(spark: SparkSession, root: str, name: str) -> list[int]:
+def committed_attempts(spark: SparkSession, root: str, name: str) -> dict[int, str]:
+    """One committed attempt folder per epoch (the first in name order)."""
     jvm, path, fs = _fs(spark, f"{root.rstrip('/')}/{name}")
     if not fs.exists(path):
-        return []
-    out = []
+        return {}
+    out: dict[int, str] = {}
     for status in fs.listStatus(path):
         n = status.getPath().getName()
-        if n.startswith("epoch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(n[len("epoch="):]))
-    return sorted(out)
+        if not n.startswith("epoch="):
+            continue
+        done = sorted(
+            a.getPath().toString()
+            for a in fs.listStatus(status.getPath())
+            if a.getPath().getName().startswith("attempt=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+        )
+        if done:
+            out[int(n[len("epoch="):])] = done[0]
+    return out
+
+
+def committed_epochs(spark: SparkSession, root: str, name: str) -> list[int]:
+    return sorted(committed_attempts(spark, root, name))
 
 
 def read_epochs(spark: SparkSession, root: str, name: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """Union of the committed epochs (only those below ``before`` when given)."""
-    epochs = [e for e in committed_epochs(spark, root, name) if before is None or e < before]
-    if not epochs:
+    """Union of one committed attempt per epoch (only epochs below ``before`` when given)."""
+    attempts = committed_attempts(spark, root, name)
+    paths = [p for e, p in sorted(attempts.items()) if before is None or e < before]
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[epoch_path(root, name, e) for e in epochs])
+    return spark.read.schema(schema).parquet(*paths)
