@@ -16,7 +16,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 #: Characters encoded together in one set of numpy arrays.
-CHUNK_CHARS = 16_000_000
+CHUNK_CHARS = 6_000_000
 #: Unicode white space beyond ASCII.
 WIDE_SPACE = regex.compile(r"[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 

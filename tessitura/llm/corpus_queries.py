@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessitura.llm import bpe, decontaminate, personal_data, quality, simhash, url_filter
+from tessitura.llm import bpe, decontaminate, main_text, personal_data, quality, simhash, url_filter, vector_search
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -62,6 +62,18 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def article_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read(spark, base_dir, "pages")
+    texts = pages.select("page_id", "url", main_text.main_text(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def vector_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    return vector_search.nearest_neighbours(read(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
 def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the decoded text."""
     model = bpe.load(spark, tokenizer_file())
