@@ -161,9 +161,8 @@ def nearest_neighbours(
     points: list[list[float]] = []
 
     def search() -> DataFrame:
-        block = (np.array(ids, dtype=np.int64), np.array(points, dtype=np.float64).reshape(len(ids), -1))
-        if not ids:
-            block = block[0], np.zeros((0, len(rotation.centre)))
+        matrix = np.array(points, dtype=np.float64).reshape(len(ids), len(rotation.centre))
+        block = (np.array(ids, dtype=np.int64), matrix)
         shared = vectors.sparkSession.sparkContext.broadcast(block)
         near = index.mapInArrow(_nearest(shared, rotation, k), "query_id bigint, id bigint, score double")
         order = Window.partitionBy("query_id").orderBy("score", "id")
