@@ -19,12 +19,18 @@ from tessitura.sources.tables import SONG_COLUMN_NAMES, SONG_COLUMNS
 
 def clean_songs(songs: DataFrame) -> DataFrame:
     """One row per track; null/NaN/infinite numbers become 0 and null text ''."""
-    return songs.dropDuplicates(["track_id"]).select(*[clean_number(n, t) for n, t in SONG_COLUMNS])
+    return clean_columns(songs.dropDuplicates(["track_id"]))
+
+
+def clean_columns(songs: DataFrame) -> DataFrame:
+    """Every row with null/NaN/infinite numbers as 0 and null text as ''."""
+    return songs.select(*[clean_number(n, t) for n, t in SONG_COLUMNS])
 
 
 def song_versions(songs: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Every candidate version of every track: the stored row and each delivered line."""
-    stored = clean_songs(songs).select(stored_order().alias("version"), *SONG_COLUMN_NAMES)
+    # Copies of a track are equal rows, so picking the newest version also removes them.
+    stored = clean_columns(songs).select(stored_order().alias("version"), *SONG_COLUMN_NAMES)
     delivered = (
         dl.parse_lines(deliveries, dl.SONG_KIND, keep=dl.DELIVERY_ORDER)
         .where(F.col("track_id") != F.lit(""))

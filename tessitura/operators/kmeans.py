@@ -239,13 +239,6 @@ def seed_max_min_mean(df: DataFrame, col: str) -> list[float]:
     return max_min_mean_seeds(value_histogram(df, [col], ["v"]))["v"]
 
 
-def update_centroids(assigned: DataFrame, col: str, k: int, cluster_col: str = CLUSTER) -> list[float]:
-    """Mean of each cluster's members; an empty cluster moves to 0."""
-    rows = assigned.groupBy(cluster_col).agg(F.avg(col).alias("m")).collect()
-    means = {r[cluster_col]: float(r["m"]) for r in rows}
-    return [means.get(j, 0.0) for j in range(k)]
-
-
 def kmeans_1d(df: DataFrame, col: str, max_iter: int = 10, seeds: Sequence[float] | None = None) -> tuple[DataFrame, LloydResult]:
     """1-D k-means of one column from (max, min, mean) seeds or given ones.
 

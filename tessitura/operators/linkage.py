@@ -9,8 +9,7 @@ is the chain of sorted neighbours.  So with points sorted by (x, id):
 Equal values are adjacent with gaps of width 0, so the work runs on the
 distinct values ``(x, n, min_id, max_id)``: an aggregation whose map-side
 partial counts absorb hot values.  Gaps between neighbouring distinct values
-come from a window partitioned by value buckets (quantile boundaries per run);
-each bucket's first value takes its predecessor from a small table of bucket
+come from a window over range partitions of the values; each bucket's first value takes its predecessor from a small table of bucket
 maxima.  Only bounded results (the k - 1 cuts, the m closed gaps) return to
 Python; points are labelled by narrow projections or a bounded broadcast.
 """
@@ -23,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessitura.session import materialize
+
 RUN, X = "run", "x"
 
 
@@ -36,32 +37,18 @@ def distinct_values(points: DataFrame, id_col: str, x_col: str, run_col: str | N
     )
 
 
-def _bucket_expr(bounds: dict[str, list[float]]) -> Column:
-    """Bucket index of x within its run: how many of the run's boundaries are <= x."""
-    expr = None
-    for run, bs in bounds.items():
-        idx = F.lit(0)
-        for b in bs:
-            idx = idx + F.when(F.col(X) >= F.lit(b), 1).otherwise(0)
-        expr = F.when(F.col(RUN) == F.lit(run), idx) if expr is None else expr.when(F.col(RUN) == F.lit(run), idx)
-    return F.lit(0) if expr is None else expr.otherwise(F.lit(0))
-
-
-def neighbour_gaps(values: DataFrame, n_buckets: int | None = None) -> DataFrame:
-    """Gaps between consecutive distinct values of each run.
+def neighbour_gaps(values: DataFrame) -> DataFrame:
+    """Gaps between consecutive values of each run.
 
     Returns run, lower, upper, width, left_id (greatest id at ``lower``) and
-    right_id (least id at ``upper``); one row per distinct value but the least.
+    right_id (least id at ``upper``); one row per value but the least.  Equal
+    values, where there are any, follow one another by id.
     """
-    spark = values.sparkSession
-    b = n_buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    bounds: dict[str, list[float]] = {}
-    if b > 1:
-        probs = [i / b for i in range(1, b)]
-        for r in values.groupBy(RUN).agg(F.percentile_approx(X, probs, 10000).alias("q")).collect():
-            bounds[r[RUN]] = sorted(set(float(v) for v in r["q"]))
-    bucketed = values.withColumn("bucket", _bucket_expr(bounds))
-    w = Window.partitionBy(RUN, "bucket").orderBy(X)
+    # Range partitions are the buckets: balanced for any values, and the plan doesn't grow with them.
+    bucketed = materialize(
+        values.repartitionByRange(RUN, X, "min_id").withColumn("bucket", F.spark_partition_id())
+    )
+    w = Window.partitionBy(RUN, "bucket").orderBy(X, "min_id")
     inner = bucketed.select(
         RUN,
         "bucket",
@@ -71,7 +58,7 @@ def neighbour_gaps(values: DataFrame, n_buckets: int | None = None) -> DataFrame
         F.lag("max_id").over(w).alias("left_id"),
     )
     # The last value of each bucket, handed to the next non-empty bucket: one row per bucket.
-    lasts = bucketed.groupBy(RUN, "bucket").agg(F.max_by(F.struct(X, "max_id"), X).alias("last"))
+    lasts = bucketed.groupBy(RUN, "bucket").agg(F.max(F.struct(X, "max_id")).alias("last"))
     handoff = lasts.select(
         RUN, "bucket", F.lag("last").over(Window.partitionBy(RUN).orderBy("bucket")).alias("prev")
     )
@@ -305,26 +292,27 @@ def closest_pair(points: DataFrame, id_col: str, x_col: str) -> DataFrame:
     )
 
 
-def linkage_merge_step(distances: DataFrame) -> DataFrame:
-    """One single-linkage merge on a (sparse, symmetric) distance table.
+def linkage_merge_step(points: DataFrame, id_col: str, x_col: str) -> DataFrame:
+    """Distances between neighbouring clusters after the closest pair of points has merged.
 
-    The closest pair (a, b) becomes one cluster named ``a-b``; its distance to
-    every other cluster x is min(d(a, x), d(b, x)), written in both
-    directions; rows touching neither a nor b are kept as they are.
+    Points are sorted by (x, id).  In one dimension the least distance from a cluster to
+    any other is the one to a neighbour, so the n - 2 rows ``(left_id, right_id, distance)``
+    hold all that the next merge of a full distance matrix needs.  The merged cluster is
+    named ``a-b``; ties go to the lowest pair.
     """
-    best = distances.where(F.col("left_id") < F.col("right_id")).orderBy("distance", "left_id", "right_id").limit(1).collect()
-    if not best:
-        return distances
-    a, b = best[0]["left_id"], best[0]["right_id"]
-    merged = F.lit(f"{a}-{b}")
-    touched = F.col("left_id").isin(a, b)
-    others = ~F.col("right_id").isin(a, b)
-    new = (
-        distances.where(touched & others)
-        .groupBy("right_id")
-        .agg(F.min("distance").alias("distance"))
-        .select(merged.alias("left_id"), "right_id", "distance")
+    pid = F.col(id_col).cast("string")
+    chain = materialize(
+        neighbour_gaps(
+            points.select(F.lit("").alias(RUN), F.col(x_col).cast("double").alias(X), pid.alias("min_id"), pid.alias("max_id"))
+        )
     )
-    mirrored = new.select(F.col("right_id").alias("left_id"), F.col("left_id").alias("right_id"), "distance")
-    kept = distances.where(~F.col("left_id").isin(a, b) & ~F.col("right_id").isin(a, b))
-    return kept.unionByName(new).unionByName(mirrored)
+    closest = chain.orderBy("width", "lower", "left_id").limit(1).collect()
+    if not closest:
+        return chain.select("left_id", "right_id", F.col("width").alias("distance"))
+    a, b = closest[0]["left_id"], closest[0]["right_id"]
+
+    def name(column: str) -> Column:
+        return F.when(F.col(column).isin(a, b), f"{a}-{b}").otherwise(F.col(column)).alias(column)
+
+    rest = chain.where((F.col("left_id") != a) | (F.col("right_id") != b))
+    return rest.select(name("left_id"), name("right_id"), F.col("width").alias("distance"))

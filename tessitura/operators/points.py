@@ -28,13 +28,3 @@ def song_points(
     cols = [F.col(id_col)] + [F.col(c) for c in extra]
     cols += [null_nan_to_zero(m).alias(m) for m in measures]
     return songs.select(*cols).dropDuplicates([id_col])
-
-
-def select_features(df: DataFrame, id_col: str, cols: Sequence[str]) -> DataFrame:
-    """Project an id and one or more measures as doubles, cleaned of null/NaN."""
-    return df.select(F.col(id_col), *[null_nan_to_zero(c).alias(c) for c in cols])
-
-
-def distinct_tracks(songs: DataFrame, columns: Sequence[str], id_col: str = "track_id") -> DataFrame:
-    """One row per distinct track with the given raw columns."""
-    return songs.select(id_col, *[c for c in columns if c != id_col]).dropDuplicates([id_col])

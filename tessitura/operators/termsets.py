@@ -207,18 +207,19 @@ def centroid_word_counts(centroids: DataFrame) -> DataFrame:
     )
 
 
-def distinctive_words(word_counts: DataFrame, limit: int = 1000) -> DataFrame:
+def distinctive_words(centroids: DataFrame, limit: int = 1000) -> DataFrame:
     """Per word, the centroid where its rate most exceeds its mean rate over all centroids.
 
     rate = count / the centroid's total words; the mean runs over every
-    centroid with words (absent words count as rate 0).  Ties go to the lower
+    centroid with tags (absent words count as rate 0).  Ties go to the lower
     cluster id; rows come by excess descending, then word, at most ``limit``.
     """
+    word_counts = centroid_word_counts(centroids)
     per_centroid = Window.partitionBy("cluster_id")
     rates = word_counts.withColumn("rate", F.col("n") / F.sum("n").over(per_centroid))
     mean_rate = rates.groupBy("word").agg(F.sum("rate").alias("total_rate"))
-    # The number of centroids with words: one scalar.
-    k = word_counts.select(F.countDistinct("cluster_id")).first()[0] or 1
+    # Centroids with tags, also those whose words are all too short to count.
+    k = centroids.where(F.size("terms") > 0).count() or 1
     scored = rates.join(mean_rate, "word").withColumn("excess", F.col("rate") - F.col("total_rate") / F.lit(k))
     best = scored.groupBy("word").agg(F.max(F.struct("excess", (-F.col("cluster_id")).alias("neg_id"))).alias("b"))
     return (

@@ -155,7 +155,7 @@ def centroid_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def distinctive_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per word, the centroid where it is most over-represented."""
-    return ts.distinctive_words(ts.centroid_word_counts(cluster_artists(spark, base_dir).final_centroids()))
+    return ts.distinctive_words(cluster_artists(spark, base_dir).final_centroids())
 
 
 def export_term_centroids(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,6 @@ from tessitura.sources import tables
 from tessitura.sources.text_files import write_cluster_members
 
 PAIR_DISTANCE = 0.001  # seconds of duration within which two songs pair up
-MERGE_STEP_DISTANCE = 0.01  # radius of the sparse distance table for one merge step
 MERGES = 100
 K = 3
 
@@ -36,10 +35,9 @@ def closest_pair(spark: SparkSession, base_dir: str) -> DataFrame:
     return lk.closest_pair(_points(spark, base_dir, "duration"), "track_id", "x")
 
 
-def linkage_merge_step(spark: SparkSession, base_dir: str, max_distance: float = MERGE_STEP_DISTANCE) -> DataFrame:
-    """One single-linkage merge on the sparse duration distance table (pairs within the radius)."""
-    distances = lk.pairwise_distances(_points(spark, base_dir, "duration"), "track_id", "x", max_distance)
-    return lk.linkage_merge_step(distances)
+def linkage_merge_step(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distances between neighbouring songs by duration after the two closest have merged."""
+    return lk.linkage_merge_step(_points(spark, base_dir, "duration"), "track_id", "x")
 
 
 def single_linkage_merges(spark: SparkSession, base_dir: str, merges: int = MERGES) -> DataFrame:

@@ -28,23 +28,41 @@ from tessitura.plans.song_tiers import COMBINED_NAMES, HOTNESS, RANDOM_SEED, TIE
 from tessitura.operators.tiers import tier_names
 from tessitura.session import scratch_path
 from tessitura.sources import tables
-from tessitura.sources.tables import SONG_COLUMNS
 from tessitura.sources.text_files import scan_delimited, write_assignments, write_cluster_members
 from tessitura.sources.versioned import _fs
 
 
-def load_song_table(spark: SparkSession, in_dir: str) -> DataFrame:
-    """Songs from ``song_info.csv.gz`` (raw text) when present, else the Parquet table."""
-    text = f"{in_dir.rstrip('/')}/song_info.csv.gz"
-    _, p, fs = _fs(spark, text)
-    if fs.exists(p):
-        return scan_delimited(spark, text, SONG_COLUMNS)
-    return tables.songs(spark, in_dir)
+TEXT_COLUMNS = {
+    "song_info": tables.SONG_COLUMNS,
+    "artist_terms": tables.ARTIST_TERM_COLUMNS,
+    "similar_artists": tables.SIMILAR_ARTIST_COLUMNS,
+}
+
+
+def parquet_tables(spark: SparkSession, in_dir: str, names: list[str]) -> str:
+    """A folder with the named tables as Parquet.
+
+    That is ``in_dir`` itself, unless it holds raw text (``<name>.csv.gz``): then all named
+    tables are parsed once into a fresh folder.
+    """
+    texts = {name: f"{in_dir.rstrip('/')}/{name}.csv.gz" for name in names}
+    found = {name for name, text in texts.items() for _, path, fs in [_fs(spark, text)] if fs.exists(path)}
+    if not found:
+        return in_dir
+    staged = scratch_path(spark, "text-tables")
+    for name in names:
+        table = (
+            scan_delimited(spark, texts[name], TEXT_COLUMNS[name])
+            if name in found
+            else tables.read_table(spark, in_dir, name)
+        )
+        table.write.parquet(tables.table_path(staged, name))
+    return staged
 
 
 def song_job(spark: SparkSession, in_dir: str, out_dir: str, merges: int = 100) -> DataFrame:
     """Run the song job; returns the size of every written cluster (job, cluster_id, n)."""
-    songs = load_song_table(spark, in_dir)
+    songs = tables.songs(spark, parquet_tables(spark, in_dir, ["song_info"]))
     points = song_points(songs, [j.measure for j in TIER_JOBS] + ["artist_hotness"]).persist()
     try:
         model = fit_tier_models(points, TIER_JOBS)
@@ -67,11 +85,11 @@ def song_job(spark: SparkSession, in_dir: str, out_dir: str, merges: int = 100)
             [("combined_hotness", j, names[j], n) for j, n in enumerate(res.sizes["xy"]) if n],
             "job string, cluster_id int, tier string, n long",
         )
-        n_clusters = members.select(
-            F.lit("single_linkage_loudness").alias("job"),
-            F.lit(None).cast("int").alias(km.CLUSTER),
-            F.lit(None).cast("string").alias("tier"),
-        ).groupBy("job", km.CLUSTER, "tier").agg(F.count(F.lit(1)).alias("n"))
+        # One line was written for each linkage cluster.
+        n_clusters = spark.createDataFrame(
+            [("single_linkage_loudness", None, None, spark.read.text(f"{out_dir}/agglomerative").count())],
+            combined_sizes.schema,
+        )
         return tiers.unionByName(combined_sizes).unionByName(n_clusters)
     finally:
         points.unpersist()
@@ -83,7 +101,8 @@ def song_clustering_run(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def artist_job(spark: SparkSession, in_dir: str, out_dir: str) -> DataFrame:
-    return artist_clusters.artist_clustering_run(spark, in_dir, out_dir)
+    """Run the artist job on the three catalogue tables of ``in_dir``."""
+    return artist_clusters.artist_clustering_run(spark, parquet_tables(spark, in_dir, list(TEXT_COLUMNS)), out_dir)
 
 
 def main(argv: list[str]) -> int:

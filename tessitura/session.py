@@ -17,7 +17,7 @@ def shared_root(spark: SparkSession) -> str:
     setting is required there.  Only a local session without the setting gets a
     fresh folder of its own.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):

@@ -21,16 +21,15 @@ def scan_delimited(spark: SparkSession, path: str, columns: Sequence[tuple[str,
     """Read ';'-separated text with a header, no quoting, fields bound by position.
 
     Every field is read as text and parsed by the catalogue's rules: a missing
-    or unreadable number is 0, a missing text field is ''.  Short lines are
-    padded and extra fields ignored.  Gzip input is split-less, so the result
-    is repartitioned for the work that follows.
+    or unreadable number is 0, a missing text field is ''.  The first line of
+    each file is its header, whatever it says.  Short lines are padded and
+    extra fields ignored.  A gzip file is read by one task, so the rows are
+    dealt out for the work that follows.
     """
-    raw = spark.read.text(path)
-    parts = F.split(F.col("value"), ";", -1)
-    # Each file's header is the line whose first field is the first column's name.
-    first_field = F.split(F.col("value"), ";", 2)[0]
-    lines = raw.where((F.col("value") != "") & (first_field != F.lit(columns[0][0])))
-    return lines.select(typed_fields(parts, columns))
+    text = T.StructType([T.StructField(name, T.StringType()) for name, _ in columns])
+    raw = spark.read.schema(text).csv(path, sep=";", header=True, quote="", emptyValue="")
+    fields = F.array(*[F.col(name) for name, _ in columns])
+    return raw.repartition(spark.sparkContext.defaultParallelism).select(typed_fields(fields, columns))
 
 
 def typed_fields(parts, columns: Sequence[tuple[str, T.DataType]]):
@@ -84,7 +83,3 @@ def read_term_centroids(spark: SparkSession, path: str) -> DataFrame:
 def write_cluster_members(df: DataFrame, path: str, members_col: str = "members") -> None:
     """One line per cluster: its member ids joined by '-'."""
     df.select(F.array_join(members_col, "-").alias("value")).write.mode("errorifexists").text(path)
-
-
-def read_cluster_members(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).select(F.split("value", "-").alias("members"))

@@ -27,12 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessitura.operators.catalogue import clean_songs, newest_versions
+from tessitura.operators.catalogue import clean_columns, clean_songs, newest_versions
 from tessitura.sources import deliveries as dl
 from tessitura.sources.tables import DELIVERY_SCHEMA, SONG_COLUMN_NAMES
 from tessitura.streaming.epochs import read_epochs, write_epoch
 
 VERSIONS, QUARANTINE, ARTIST_DELTAS, SCORES = "versions", "quarantine", "artist_deltas", "scores"
+#: Exact sums: what a replaced version takes away is what it once added.
+FAMILIARITY = T.DecimalType(38, 20)
 SONG_VALUES = [c for c in SONG_COLUMN_NAMES if c != "track_id"]
 
 
@@ -57,7 +59,8 @@ def batch_versions(batch: DataFrame) -> DataFrame:
 
 
 def stored_versions(songs: DataFrame) -> DataFrame:
-    return clean_songs(songs).select("track_id", dl.stored_version_order().alias("version"), *SONG_VALUES)
+    """Stored rows as versions; copies of a track stay until its newest version is picked."""
+    return clean_columns(songs).select("track_id", dl.stored_version_order().alias("version"), *SONG_VALUES)
 
 
 @dataclass
@@ -75,9 +78,14 @@ class CatalogueStream:
     def recorded_versions(self, before: int | None = None) -> DataFrame:
         return read_epochs(self.spark, self.state_root, VERSIONS, self._version_schema(), before)
 
-    def current(self, before: int | None = None) -> DataFrame:
-        """The catalogue with every committed batch (below ``before``) applied, with version keys."""
+    def current(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The catalogue with every committed batch (below ``before``) applied, with version keys.
+
+        ``only`` limits it to the tracks in a table of ids, before anything is aggregated.
+        """
         both = stored_versions(self.songs).unionByName(self.recorded_versions(before))
+        if only is not None:
+            both = both.join(only, "track_id", "left_semi")
         return newest_versions(both.withColumn("_v", F.col("version")), ["track_id"], ["_v", *SONG_VALUES]).withColumnRenamed(
             "_v", "version"
         )
@@ -97,23 +105,24 @@ class CatalogueStream:
         ).where(F.col("reason").isNotNull())
         write_epoch(bad, self.state_root, QUARANTINE, epoch)
 
-        fresh = batch_versions(batch)
-        previous = self.current(before=epoch).join(fresh.select("track_id"), "track_id", "left_semi")
+        # Each output below reads the parsed batch again.
+        fresh = batch_versions(batch).persist()
+        previous = self.current(before=epoch, only=fresh.select("track_id"))
         p = previous.select(
             "track_id",
             F.col("version").alias("p_version"),
             F.col("artist_id").alias("p_artist"),
-            F.col("artist_familiarity").cast("double").alias("p_fam"),
+            F.col("artist_familiarity").cast(FAMILIARITY).alias("p_fam"),
         )
         changed = fresh.join(p, "track_id", "left").where(
             F.col("p_version").isNull() | (F.col("version") > F.col("p_version"))
         )
-        plus = changed.select("artist_id", F.lit(1).alias("d_tracks"), F.col("artist_familiarity").cast("double").alias("d_fam"))
+        plus = changed.select("artist_id", F.lit(1).alias("d_tracks"), F.col("artist_familiarity").cast(FAMILIARITY).alias("d_fam"))
         minus = changed.where(F.col("p_version").isNotNull()).select(
             F.col("p_artist").alias("artist_id"), F.lit(-1).alias("d_tracks"), (-F.col("p_fam")).alias("d_fam")
         )
         deltas = plus.unionByName(minus).groupBy("artist_id").agg(
-            F.sum("d_tracks").cast("long").alias("d_tracks"), F.sum("d_fam").alias("d_fam")
+            F.sum("d_tracks").cast("long").alias("d_tracks"), F.sum("d_fam").cast(FAMILIARITY).alias("d_fam")
         )
         write_epoch(deltas, self.state_root, ARTIST_DELTAS, epoch)
 
@@ -126,23 +135,24 @@ class CatalogueStream:
 
         # Versions last: a batch counts as applied once its versions are committed.
         write_epoch(fresh, self.state_root, VERSIONS, epoch)
+        fresh.unpersist()
 
     # -- derived tables --------------------------------------------------
     def artist_song_counts(self) -> DataFrame:
         base = (
             clean_songs(self.songs)
             .groupBy("artist_id")
-            .agg(F.count(F.lit(1)).alias("d_tracks"), F.sum(F.col("artist_familiarity").cast("double")).alias("d_fam"))
+            .agg(F.count(F.lit(1)).alias("d_tracks"), F.sum(F.col("artist_familiarity").cast(FAMILIARITY)).cast(FAMILIARITY).alias("d_fam"))
         )
         schema = T.StructType(
-            [T.StructField("artist_id", T.StringType()), T.StructField("d_tracks", T.LongType()), T.StructField("d_fam", T.DoubleType())]
+            [T.StructField("artist_id", T.StringType()), T.StructField("d_tracks", T.LongType()), T.StructField("d_fam", FAMILIARITY)]
         )
         deltas = read_epochs(self.spark, self.state_root, ARTIST_DELTAS, schema)
         total = base.unionByName(deltas).groupBy("artist_id").agg(
             F.sum("d_tracks").alias("n_tracks"), F.sum("d_fam").alias("sum_fam")
         )
         return total.where(F.col("n_tracks") > 0).select(
-            "artist_id", F.col("n_tracks").cast("long"), (F.col("sum_fam") / F.col("n_tracks")).alias("mean_familiarity")
+            "artist_id", F.col("n_tracks").cast("long"), (F.col("sum_fam").cast("double") / F.col("n_tracks")).alias("mean_familiarity")
         )
 
     def scored_new_tracks(self) -> DataFrame:

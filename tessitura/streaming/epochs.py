@@ -46,10 +46,6 @@ def committed_attempts(spark: SparkSession, root: str, name: str) -> dict[int, s
     return out
 
 
-def committed_epochs(spark: SparkSession, root: str, name: str) -> list[int]:
-    return sorted(committed_attempts(spark, root, name))
-
-
 def read_epochs(spark: SparkSession, root: str, name: str, schema: StructType, before: int | None = None) -> DataFrame:
     """Union of one committed attempt per epoch (only epochs below ``before`` when given)."""
     attempts = committed_attempts(spark, root, name)

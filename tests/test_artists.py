@@ -121,7 +121,14 @@ def test_word_counts_and_distinctive_words(spark):
     )
     wc = {(r["cluster_id"], r["word"]): r["n"] for r in ts.centroid_word_counts(cents).collect()}
     assert wc == {(0, "hard"): 1, (0, "rock"): 2, (0, "pop"): 1, (1, "jazz"): 1, (1, "soft"): 1, (1, "rock"): 1}
-    words = ts.distinctive_words(ts.centroid_word_counts(cents)).collect()
+    words = ts.distinctive_words(cents).collect()
     best = {r["word"]: (r["cluster_id"], r["excess"]) for r in words}
     assert best["rock"][0] == 0 and best["rock"][1] == pytest.approx(0.5 - (0.5 + 1 / 3) / 2)
     assert [r["excess"] for r in words] == sorted((r["excess"] for r in words), reverse=True)
+
+
+def test_centroids_without_long_words_count_in_the_mean(spark):
+    cents = spark.createDataFrame(
+        [(0, ["rock"]), (1, ["jazz"]), (2, ["uk"]), (3, [])], "cluster_id int, terms array<string>"
+    )
+    assert [r["excess"] for r in ts.distinctive_words(cents).collect()] == pytest.approx([2 / 3, 2 / 3])

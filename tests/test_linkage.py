@@ -68,13 +68,26 @@ def test_pairwise_and_closest(spark):
     assert (dup["left_id"], dup["right_id"], dup["distance"]) == ("0", "2", 0.0)
 
 
-def test_merge_step_takes_minimum(spark):
-    rows = [("a", "b", 1.0), ("a", "c", 4.0), ("b", "c", 3.0), ("c", "d", 9.0)]
-    rows += [(r, l, d) for l, r, d in rows]
-    dist = spark.createDataFrame(rows, "left_id string, right_id string, distance double")
-    out = {(r["left_id"], r["right_id"]): r["distance"] for r in lk.linkage_merge_step(dist).collect()}
-    assert out[("a-b", "c")] == 3.0 and out[("c", "a-b")] == 3.0
-    assert out[("c", "d")] == 9.0 and ("a", "b") not in out
+@pytest.mark.parametrize("seed", range(4))
+def test_merge_step_equals_a_full_matrix(spark, seed):
+    rng = random.Random(seed)
+    values = [rng.choice([0, 0, 1, 2, 2.5, 7, 900, 5e6]) + rng.randrange(2) * seed for _ in range(20)]
+    order = sorted(range(20), key=lambda i: (values[i], str(i)))
+    _, at = min((values[order[i + 1]] - values[order[i]], i) for i in range(19))
+    groups = [[i] for i in order]
+    groups[at : at + 2] = [groups[at] + groups[at + 1]]
+    # The whole matrix of least distances between clusters; its neighbours are what the step returns.
+    matrix = [[min(abs(values[a] - values[b]) for a in g for b in h) for h in groups] for g in groups]
+    names = ["-".join(map(str, g)) for g in groups]
+    got = {(r["left_id"], r["right_id"]): r["distance"] for r in lk.linkage_merge_step(frame(spark, values), "id", "x").collect()}
+    assert got == {(names[i], names[i + 1]): matrix[i][i + 1] for i in range(18)}
+    # Neighbour distances give back every other cell's order: no cluster is nearer than a neighbour.
+    assert all(min(d for j, d in enumerate(row) if j != i) in got.values() for i, row in enumerate(matrix))
+
+
+def test_merge_step_of_few_points(spark):
+    assert lk.linkage_merge_step(frame(spark, []), "id", "x").count() == 0
+    assert lk.linkage_merge_step(frame(spark, [1, 5]), "id", "x").count() == 0
 
 
 def naive(values, k=None, merges=None):
@@ -109,6 +122,6 @@ def test_matches_naive_on_random_inputs(spark):
 
 def test_gaps_across_buckets(spark):
     values = [float(v) for v in range(0, 200, 3)]
-    gaps = lk.neighbour_gaps(lk.distinct_values(frame(spark, values), "id", "x"), n_buckets=7).collect()
+    gaps = lk.neighbour_gaps(lk.distinct_values(frame(spark, values), "id", "x")).collect()
     assert len(gaps) == len(values) - 1
     assert all(r["width"] == 3.0 for r in gaps)
