@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessitura.operators import linkage as lk
+from tessitura.operators import linkage_2d
 from tessitura.operators.points import TIER_MEASURES, song_points
 from tessitura.plans.song_tiers import LOUDNESS, fit_tier_models
 from tessitura.session import scratch_path
@@ -50,6 +51,13 @@ def single_linkage_k(spark: SparkSession, base_dir: str, k: int = K) -> DataFram
     return lk.single_linkage_k(_points(spark, base_dir, "duration"), "track_id", "x", k)
 
 
+def single_linkage_2d(spark: SparkSession, base_dir: str, k: int = K) -> DataFrame:
+    """Single linkage of songs by song hotness and artist hotness into three clusters."""
+    points = song_points(tables.songs(spark, base_dir), ["song_hotness", "artist_hotness"])
+    named = points.select("track_id", F.col("song_hotness").alias("x"), F.col("artist_hotness").alias("y"))
+    return linkage_2d.single_linkage_2d(named, "track_id", "x", "y", k)
+
+
 def cluster_members(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Members of each three-way duration cluster, also written as '-'-joined lines.
 
