@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tessitura.operators import artists as ar
 from tessitura.operators import termsets as ts
-from tessitura.session import scratch_path
+from tessitura.session import materialize, scratch_path
 from tessitura.sources import tables
 from tessitura.sources.text_files import read_term_centroids, write_term_centroids
 
@@ -148,6 +148,31 @@ def artist_cluster_membership(spark: SparkSession, base_dir: str) -> DataFrame:
     return cluster_artists(spark, base_dir).membership()
 
 
+def artist_similarity_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per artist with a similarity list: artists within two hops of it, and those in its tag cluster.
+
+    Repeated edges are dropped before the second hop, so a popular artist adds at most its own
+    list to each artist that names it.
+    """
+    edges = (
+        tables.similar_artists(spark, base_dir)
+        .select("artist_id", F.col("similar_artist_id").alias("reached"))
+        .distinct()
+    )
+    onward = edges.select(F.col("artist_id").alias("reached"), F.col("reached").alias("next"))
+    second = edges.join(onward, "reached").select("artist_id", F.col("next").alias("reached"))
+    pairs = edges.union(second).where("artist_id <> reached").distinct()
+    cluster = materialize(artist_cluster_membership(spark, base_dir).select("artist_id", "cluster_id"))
+    shared = (
+        pairs.join(cluster, "artist_id", "left")
+        .join(cluster.select(F.col("artist_id").alias("reached"), F.col("cluster_id").alias("other")), "reached", "left")
+        .groupBy("artist_id")
+        .agg(F.count("*").alias("n_reached"), F.count_if(F.col("cluster_id") == F.col("other")).alias("n_same_cluster"))
+    )
+    # An artist that names only itself reaches nobody but keeps its row.
+    return edges.select("artist_id").distinct().join(shared, "artist_id", "left").fillna(0)
+
+
 def centroid_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts of the final centroids' tags."""
     return ts.centroid_word_counts(cluster_artists(spark, base_dir).final_centroids())

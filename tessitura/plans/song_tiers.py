@@ -336,8 +336,8 @@ def seed_sensitivity(spark: SparkSession, base_dir: str, seed: int = RANDOM_SEED
     ).withColumn("changed", F.col("tier_max_min_mean") != F.col("tier_random"))
 
 
-def _combined(points: DataFrame, seeds) -> tuple[DataFrame, list[str | None]]:
-    res = km.lloyd_2d(materialize(km.point_histogram_2d(points, "song_hotness", "artist_hotness")), seeds, MAX_ITER)
+def _combined(points: DataFrame, seeds, max_iter: int = MAX_ITER) -> tuple[DataFrame, list[str | None]]:
+    res = km.lloyd_2d(materialize(km.point_histogram_2d(points, "song_hotness", "artist_hotness")), seeds, max_iter)
     tiers = tier_names(res.member_means["xy"], COMBINED_NAMES)
     cs = res.centroids["xy"]
     lab = km.assign_euclidean(points, "song_hotness", "artist_hotness", cs)
@@ -354,6 +354,24 @@ def combined_hotness_fixed_seeds(spark: SparkSession, base_dir: str) -> DataFram
     return lab.select("track_id", F.col("song_hotness").alias("x"), F.col("artist_hotness").alias("y"), "cluster_id", "tier")
 
 
+def tier_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Songs per pair of tiers at the last two passes of each tier job: how settled the output is."""
+    last = fit_tier_models(_points(spark, base_dir, TIER_JOBS))
+    seeds = km.max_min_mean_seeds(last.hist)
+    before = TierModel(last.jobs, last.hist, km.lloyd_1d(last.hist, seeds, MAX_ITER - 1))
+    earlier = before.labelled_histogram().withColumnRenamed("tier", "tier_9").drop(km.CLUSTER)
+    both = TierModel(last.jobs, earlier, last.result).labelled_histogram()
+    single = both.groupBy(F.col(km.RUN).alias("job"), "tier_9", F.col("tier").alias("tier_10")).agg(
+        F.sum(km.N).cast("long").alias("n")
+    )
+    points, _ = _combined(_combined_points(spark, base_dir), COMBINED_SEEDS, MAX_ITER - 1)
+    points, _ = _combined(points.withColumnRenamed("tier", "tier_9").drop(km.CLUSTER), COMBINED_SEEDS)
+    combined = points.groupBy(F.lit("combined").alias("job"), "tier_9", F.col("tier").alias("tier_10")).agg(
+        F.count("*").alias("n")
+    )
+    return single.unionByName(combined)
+
+
 def combined_hotness_tiers(spark: SparkSession, base_dir: str, seed: int = RANDOM_SEED) -> DataFrame:
     """2-D hotness tiers from three seeds sampled per dimension (seeded)."""
     points = _combined_points(spark, base_dir)
