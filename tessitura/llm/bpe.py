@@ -35,6 +35,8 @@ class WordBpe:
     white space is dropped.  The merges of many words run together: their symbols lie in
     one flat array, the rank of each neighbouring pair is found by binary search over
     the sorted pair keys, and every word merges its lowest-ranked pair in each round.
+    Which characters are letters and digits follows the Unicode tables of ``regex``;
+    encoders with older tables may cut words elsewhere at the newest scripts.
     """
 
     def __init__(self, spec: str):

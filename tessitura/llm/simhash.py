@@ -20,6 +20,8 @@ MAX_BITS = 2
 SEED = 42
 #: Bits left free inside a bucket; a bucket never holds more than 2 to this power fingerprints.
 FREE_BITS = 16
+#: Row and block meetings whose distances are counted at once (about 50 bytes each).
+MEETINGS = 2_000_000
 LANES = np.uint64(0x0101010101010101)
 SHIFTS = np.arange(8, dtype=np.uint64)
 ONES = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -70,6 +72,17 @@ def close_rows(prints: np.ndarray, ends: np.ndarray, max_bits: int) -> tuple[np.
     planes = np.ascontiguousarray(planes).reshape(64, -1).view(np.uint64)
 
     rows = np.flatnonzero(ends > np.arange(n) + 1)
+    # Rows meet their blocks a bounded number at a time, however large a bucket is.
+    meetings = np.cumsum((ends[rows] - 1) // 64 - (rows + 1) // 64 + 1)
+    parts = np.split(rows, np.flatnonzero(np.diff(meetings // MEETINGS)) + 1)
+    pairs = [_close_to(part, prints, planes, ends, max_bits) for part in parts]
+    return np.concatenate([a for a, _ in pairs]), np.concatenate([b for _, b in pairs])
+
+
+def _close_to(
+    rows: np.ndarray, prints: np.ndarray, planes: np.ndarray, ends: np.ndarray, max_bits: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of :func:`close_rows` whose first row is one of ``rows``."""
     if not len(rows):
         return rows, rows
     first, last = (rows + 1) // 64, (ends[rows] - 1) // 64
