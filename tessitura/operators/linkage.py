@@ -9,9 +9,9 @@ is the chain of sorted neighbours.  So with points sorted by (x, id):
 Equal values are adjacent with gaps of width 0, so the work runs on the
 distinct values ``(x, n, min_id, max_id)``: an aggregation whose map-side
 partial counts absorb hot values.  Gaps between neighbouring distinct values
-come from a window over range partitions of the values; each bucket's first value takes its predecessor from a small table of bucket
-maxima.  Only bounded results (the k - 1 cuts, the m closed gaps) return to
-Python; points are labelled by narrow projections or a bounded broadcast.
+come from a window over range partitions of the values; each bucket's first
+value takes its predecessor from a small table of bucket maxima.  Only bounded
+results (the k - 1 cuts, the widest closed gap) return to Python.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessitura.session import materialize
 
@@ -37,42 +36,42 @@ def distinct_values(points: DataFrame, id_col: str, x_col: str, run_col: str | N
     )
 
 
-def neighbour_gaps(values: DataFrame) -> DataFrame:
-    """Gaps between consecutive values of each run.
-
-    Returns run, lower, upper, width, left_id (greatest id at ``lower``) and
-    right_id (least id at ``upper``); one row per value but the least.  Equal
-    values, where there are any, follow one another by id.
-    """
+def _with_previous(values: DataFrame) -> DataFrame:
+    """``values`` in range partitions (``bucket``), each with the ``previous`` (x, id) of its run."""
     # Range partitions are the buckets: balanced for any values, and the plan doesn't grow with them.
     bucketed = materialize(
         values.repartitionByRange(RUN, X, "min_id").withColumn("bucket", F.spark_partition_id())
     )
-    w = Window.partitionBy(RUN, "bucket").orderBy(X, "min_id")
-    inner = bucketed.select(
-        RUN,
-        "bucket",
-        F.col(X).alias("upper"),
-        F.col("min_id").alias("right_id"),
-        F.lag(X).over(w).alias("lower"),
-        F.lag("max_id").over(w).alias("left_id"),
-    )
+    last = F.struct(F.col(X).alias("x"), F.col("max_id").alias("id"))
+    inner = bucketed.withColumn("inner", F.lag(last).over(Window.partitionBy(RUN, "bucket").orderBy(X, "min_id")))
     # The last value of each bucket, handed to the next non-empty bucket: one row per bucket.
-    lasts = bucketed.groupBy(RUN, "bucket").agg(F.max(F.struct(X, "max_id")).alias("last"))
+    lasts = bucketed.groupBy(RUN, "bucket").agg(F.max(last).alias("last"))
     handoff = lasts.select(
-        RUN, "bucket", F.lag("last").over(Window.partitionBy(RUN).orderBy("bucket")).alias("prev")
+        RUN, "bucket", F.lag("last").over(Window.partitionBy(RUN).orderBy("bucket")).alias("handed")
     )
     joined = inner.join(F.broadcast(handoff), [RUN, "bucket"], "left")
-    lower = F.coalesce(F.col("lower"), F.col("prev.x"))
-    left_id = F.when(F.col("lower").isNotNull(), F.col("left_id")).otherwise(F.col("prev.max_id"))
-    return joined.select(
-        RUN,
-        lower.alias("lower"),
-        F.col("upper"),
-        (F.col("upper") - lower).alias("width"),
-        left_id.alias("left_id"),
-        F.col("right_id"),
-    ).where(F.col("lower").isNotNull())
+    return joined.withColumn("previous", F.coalesce("inner", "handed")).drop("inner", "handed")
+
+
+def neighbour_gaps(values: DataFrame) -> DataFrame:
+    """Gaps between consecutive values of each run.
+
+    Returns run, lower, upper, width, left_id (greatest id at ``lower``) and
+    right_id (least id at ``upper``); one row per value but the least.  Equal
+    values, where there are any, follow one another by id.
+    """
+    return (
+        _with_previous(values)
+        .where(F.col("previous").isNotNull())
+        .select(
+            RUN,
+            F.col("previous.x").alias("lower"),
+            F.col(X).alias("upper"),
+            (F.col(X) - F.col("previous.x")).alias("width"),
+            F.col("previous.id").alias("left_id"),
+            F.col("min_id").alias("right_id"),
+        )
+    )
 
 
 def widest_gaps(gaps: DataFrame, n: int = 10) -> DataFrame:
@@ -156,91 +155,43 @@ def single_linkage_k_sweep(points: DataFrame, id_col: str, x_col: str, k_values:
     return out
 
 
-class _UnionFind:
-    def __init__(self) -> None:
-        self.parent: dict = {}
-
-    def find(self, a):
-        self.parent.setdefault(a, a)
-        while self.parent[a] != a:
-            self.parent[a] = self.parent[self.parent[a]]
-            a = self.parent[a]
-        return a
-
-    def union(self, a, b) -> None:
-        ra, rb = self.find(a), self.find(b)
-        if ra != rb:
-            self.parent[max(ra, rb)] = min(ra, rb)
+def _nth_least(df: DataFrame, key: str, n: int):
+    """The ``n``-th least value of ``key`` (from 1), or None if there are fewer rows."""
+    sorted_parts = materialize(df.select(key).repartitionByRange(key).withColumn("part", F.spark_partition_id()))
+    for part in sorted_parts.groupBy("part").count().orderBy("part").collect():  # one row per partition
+        if n <= part["count"]:
+            rank = F.row_number().over(Window.partitionBy("part").orderBy(key))
+            return sorted_parts.where(F.col("part") == part["part"]).withColumn("rank", rank).where(F.col("rank") == n).first()[key]
+        n -= part["count"]
+    return None
 
 
 def single_linkage_merges(points: DataFrame, id_col: str, x_col: str, merges: int = 100) -> DataFrame:
-    """Single linkage after exactly ``min(merges, n - 1)`` merges: adds ``cluster_id``.
+    """Single linkage after exactly ``min(merges, n - 1)`` merges: ``(id, x, cluster_id)``.
 
-    The closed gaps are the first m in (width, left x, left id) order.  Zero
-    gaps (copies of one value) come first; only O(m) values or ids are ever
-    touched, so the labels come from a small lookup and every other point is
-    its own cluster.
+    The closed gaps are the first in (width, left x, left id) order.  Clusters are the runs
+    of points between open gaps, numbered by a running count in each range partition plus the
+    counts of those before it, so any number of merges works alike.
     """
-    spark = points.sparkSession
-    values = distinct_values(points, id_col, x_col)
-    stats = values.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
-    n_points, n_values = int(stats["n"] or 0), int(stats["v"] or 0)
-    m = max(0, min(merges, n_points - 1))
-    zero_gaps = n_points - n_values
-    by_value: dict[float, str] = {}  # value -> cluster id for whole values
-    by_id: dict[str, str] = {}  # point id -> cluster id for a partly merged value
-    if m and zero_gaps >= m:
-        left = m
-        dup = values.where(F.col("n") >= 2).orderBy(X).limit(m).collect()
-        for r in dup:
-            if left <= 0:
-                break
-            inner = int(r["n"]) - 1
-            if inner <= left:
-                by_value[float(r[X])] = r["min_id"]
-                left -= inner
-            else:
-                ids = [
-                    q["id"]
-                    for q in points.where(F.col(x_col).cast("double") == F.lit(float(r[X])))
-                    .select(F.col(id_col).cast("string").alias("id"))
-                    .orderBy("id")
-                    .limit(left + 1)
-                    .collect()
-                ]
-                for i in ids:
-                    by_id[i] = ids[0]
-                left = 0
-    elif m:
-        uf = _UnionFind()
-        min_ids = {float(r[X]): r["min_id"] for r in values.where(F.col("n") >= 2).collect()}  # fewer than m rows
-        for v in min_ids:
-            uf.find(v)
-        closed = neighbour_gaps(values).orderBy("width", "lower").limit(m - zero_gaps).collect()
-        for g in closed:
-            lo, hi = float(g["lower"]), float(g["upper"])
-            # A value without copies has one id; a copied value already has its least id.
-            min_ids.setdefault(lo, g["left_id"])
-            min_ids.setdefault(hi, g["right_id"])
-            uf.union(lo, hi)
-        groups: dict = {}
-        for v in list(uf.parent):
-            groups.setdefault(uf.find(v), []).append(v)
-        for members in groups.values():
-            cid = min(min_ids[v] for v in members)
-            for v in members:
-                by_value[v] = cid
-    schema_v = T.StructType([T.StructField("_v", T.DoubleType()), T.StructField("_vc", T.StringType())])
-    schema_i = T.StructType([T.StructField("_i", T.StringType()), T.StructField("_ic", T.StringType())])
-    # Both lookups hold O(merges) rows: bounded broadcasts.
-    lv = F.broadcast(spark.createDataFrame(list(by_value.items()), schema_v))
-    li = F.broadcast(spark.createDataFrame(list(by_id.items()), schema_i))
-    out = points.join(lv, F.col(x_col).cast("double") == F.col("_v"), "left").join(
-        li, F.col(id_col).cast("string") == F.col("_i"), "left"
-    )
-    return out.withColumn(
-        "cluster_id", F.coalesce(F.col("_ic"), F.col("_vc"), F.col(id_col).cast("string"))
-    ).drop("_v", "_vc", "_i", "_ic")
+    pid = F.col(id_col).cast("string")
+    each = points.select(F.lit("").alias(RUN), F.col(x_col).cast("double").alias(X), pid.alias("min_id"), pid.alias("max_id"))
+    width = (F.col(X) - F.col("previous.x")).alias("width")
+    gap = F.when(F.col("previous").isNotNull(), F.struct(width, "previous.x", "previous.id"))
+    chain = materialize(_with_previous(each).select("bucket", X, "min_id", gap.alias("gap")))
+    last = _nth_least(chain.where("gap is not null"), "gap", merges) if merges > 0 else None
+    if last is not None:
+        opens = F.col("gap") > F.struct(F.lit(last["width"]).alias("width"), F.lit(last["x"]).alias("x"), F.lit(last["id"]).alias("id"))
+    else:
+        opens = F.lit(merges <= 0)
+    chain = chain.withColumn("opens", (F.col("gap").isNotNull() & opens).cast("bigint"))
+    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range partition.
+    offsets = chain.groupBy("bucket").agg(F.sum("opens").alias("n")).select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    running = F.sum("opens").over(Window.partitionBy("bucket").orderBy(X, "min_id").rowsBetween(Window.unboundedPreceding, 0))
+    runs = chain.withColumn("running", running).join(F.broadcast(offsets), "bucket")
+    runs = runs.select("min_id", X, (F.col("running") + F.col("offset")).alias("cluster"))
+    names = runs.groupBy("cluster").agg(F.min("min_id").alias("cluster_id"))
+    return runs.join(names, "cluster").select(F.col("min_id").alias(id_col), F.col(X).alias(x_col), "cluster_id")
 
 
 def pairwise_distances(points: DataFrame, id_col: str, x_col: str, max_distance: float) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tessitura.operators import artists as ar
 from tessitura.operators import termsets as ts
+from tessitura.operators.graph_clusters import cluster_graph
 from tessitura.session import materialize, scratch_path
 from tessitura.sources import tables
 from tessitura.sources.text_files import read_term_centroids, write_term_centroids
@@ -195,6 +196,13 @@ def commonality_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     return ts.commonality_edges(tables.similar_artists(spark, base_dir), artist_term_sets(spark, base_dir))
 
 
+def commonality_graph_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All similar artists clustered by path length in the commonality graph, from the trendsetters on."""
+    edges = commonality_edges(spark, base_dir).select(F.col("artist_a").alias("a"), F.col("artist_b").alias("b"), "weight")
+    centres = [r["artist_id"] for r in trendsetters(spark, base_dir).orderBy("rank").collect()]  # N_TRENDSETTERS rows
+    return cluster_graph(edges, centres, MAX_ITER).withColumnRenamed("node", "artist_id")
+
+
 def artist_cluster_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per final tag cluster: artists, their distinct tracks, mean familiarity and popularity."""
     songs = tables.songs(spark, base_dir)

@@ -298,7 +298,7 @@ def approx_artists_per_tier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def export_assignments(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each tier job's assignments as headerless 'cluster,value' text and read them back."""
-    points = _points(spark, base_dir, TIER_JOBS)
+    points = materialize(_points(spark, base_dir, TIER_JOBS))
     model = fit_tier_models(points)
     root = out_dir or scratch_path(spark, "assignments")
     back = None
@@ -348,6 +348,16 @@ def _combined_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return song_points(tables.songs(spark, base_dir), ["song_hotness", "artist_hotness"])
 
 
+def all_tiers(points: DataFrame) -> DataFrame:
+    """``points`` with ``<job>_cluster_id`` and ``<job>_tier`` of the four tier jobs and of ``combined``."""
+    labelled, _ = _combined(points, COMBINED_SEEDS)
+    labelled = labelled.withColumnsRenamed({"cluster_id": "combined_cluster_id", "tier": "combined_tier"})
+    model = fit_tier_models(points)
+    for job in TIER_JOBS:
+        labelled = model.label(labelled, job, f"{job.name}_")
+    return labelled
+
+
 def combined_hotness_fixed_seeds(spark: SparkSession, base_dir: str) -> DataFrame:
     """2-D k-means on (song hotness, artist hotness) from seeds (0,0), (0.5,0.5), (1,1)."""
     lab, _ = _combined(_combined_points(spark, base_dir), COMBINED_SEEDS)
