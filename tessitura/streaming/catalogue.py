@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from tessitura.operators.catalogue import clean_columns, clean_songs, newest_versions
 from tessitura.sources import deliveries as dl
 from tessitura.sources.tables import DELIVERY_SCHEMA, SONG_COLUMN_NAMES
-from tessitura.streaming.epochs import read_epochs, write_epoch
+from tessitura.streaming.epochs import read_epochs, write_epoch, write_merged
 
 VERSIONS, QUARANTINE, ARTIST_DELTAS, SCORES = "versions", "quarantine", "artist_deltas", "scores"
 #: Exact sums: what a replaced version takes away is what it once added.
@@ -71,6 +71,7 @@ class CatalogueStream:
     songs: DataFrame
     state_root: str
     tier_model: object | None = None  # fitted tier model for scoring new tracks
+    merge_every: int = 100  # batches after which recorded versions are merged into one folder
 
     def _version_schema(self) -> T.StructType:
         return batch_versions(self.spark.createDataFrame([], DELIVERY_SCHEMA)).schema
@@ -93,8 +94,16 @@ class CatalogueStream:
     def catalogue(self) -> DataFrame:
         return self.current().select(*SONG_COLUMN_NAMES)
 
+    def merge_versions(self, before: int) -> None:
+        """Keep only the newest version per track of all batches below ``before``, in one folder."""
+        recorded = self.recorded_versions(before).withColumn("_v", F.col("version"))
+        newest = newest_versions(recorded, ["track_id"], ["_v", *SONG_VALUES]).withColumnRenamed("_v", "version")
+        write_merged(newest, self.state_root, VERSIONS, before)
+
     # -- one micro-batch -------------------------------------------------
     def process_batch(self, batch: DataFrame, epoch: int) -> None:
+        if epoch and epoch % self.merge_every == 0:
+            self.merge_versions(epoch)
         kinded = dl.with_kind(batch).where(F.col("line_no") != 1)
         bad = kinded.select(
             "batch_id",

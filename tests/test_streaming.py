@@ -13,7 +13,8 @@ from tessitura.plans.ingest import new_delivered_tracks, tier_model_columns
 from tessitura.plans.song_tiers import TIER_JOBS, fit_tier_models
 from tessitura.sources import tables
 from tessitura.sources.tables import SONG_COLUMN_NAMES
-from tessitura.streaming.catalogue import CatalogueStream, delivery_stream, run_stream
+from tessitura.streaming.catalogue import VERSIONS, CatalogueStream, delivery_stream, run_stream
+from tessitura.streaming.epochs import committed_paths
 
 
 def split_by_arrival(spark, base_dir, folder, parts):
@@ -38,7 +39,7 @@ def test_stream_equals_batch_with_restart_and_replay(spark, small_dir, scratch):
     os.makedirs(landing)
     songs = tables.songs(spark, small_dir)
     model = fit_tier_models(song_points(songs, [j.measure for j in TIER_JOBS]))
-    state = CatalogueStream(spark, songs, os.path.join(scratch, "state"), model)
+    state = CatalogueStream(spark, songs, os.path.join(scratch, "state"), model, merge_every=2)
     checkpoint = os.path.join(scratch, "checkpoint")
 
     def land(i):
@@ -52,11 +53,17 @@ def test_stream_equals_batch_with_restart_and_replay(spark, small_dir, scratch):
     run_stream(delivery_stream(spark, landing, max_files_per_trigger=1), state.process_batch, checkpoint)
     # A replay of an already applied batch must change nothing.
     state.process_batch(spark.read.parquet(staged[1]), 1)
-    # Restart from the checkpoint with the remaining files.
+    # Restart from the checkpoint with the remaining files; the first two batches are merged on the way.
     land(2)
     land(3)
     run_stream(delivery_stream(spark, landing, max_files_per_trigger=1), state.process_batch, checkpoint)
 
+    assert [os.path.basename(os.path.dirname(p)) for p in committed_paths(spark, state.state_root, VERSIONS)] == [
+        f"merged={2:012d}", f"epoch={2:012d}", f"epoch={3:012d}"
+    ]
+    # A batch replayed after the merge still sees only the batches before it.
+    state.process_batch(spark.read.parquet(staged[1]), 1)
+
     batch = cat.upsert_songs(songs, tables.song_deliveries(spark, small_dir))
     assert same_rows(state.catalogue(), batch, SONG_COLUMN_NAMES)
 
