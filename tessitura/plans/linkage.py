@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tessitura.operators import linkage as lk
 from tessitura.operators import linkage_2d
+from tessitura.operators.merge_tree import merge_tree
 from tessitura.operators.points import TIER_MEASURES, song_points
 from tessitura.plans.song_tiers import LOUDNESS, fit_tier_models
 from tessitura.session import scratch_path
@@ -46,6 +47,11 @@ def single_linkage_merges(spark: SparkSession, base_dir: str, merges: int = MERG
     return lk.single_linkage_merges(_points(spark, base_dir, "loudness"), "track_id", "x", merges)
 
 
+def linkage_dendrogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The complete merge tree of songs by loudness, from which any number of clusters can be read."""
+    return merge_tree(_points(spark, base_dir, "loudness"), "track_id", "x")
+
+
 def single_linkage_k(spark: SparkSession, base_dir: str, k: int = K) -> DataFrame:
     """Single linkage of songs by duration into three clusters."""
     return lk.single_linkage_k(_points(spark, base_dir, "duration"), "track_id", "x", k)
