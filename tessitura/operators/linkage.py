@@ -36,7 +36,7 @@ def distinct_values(points: DataFrame, id_col: str, x_col: str, run_col: str | N
     )
 
 
-def _with_previous(values: DataFrame) -> DataFrame:
+def with_previous(values: DataFrame) -> DataFrame:
     """``values`` in range partitions (``bucket``), each with the ``previous`` (x, id) of its run."""
     # Range partitions are the buckets: balanced for any values, and the plan doesn't grow with them.
     bucketed = materialize(
@@ -61,7 +61,7 @@ def neighbour_gaps(values: DataFrame) -> DataFrame:
     values, where there are any, follow one another by id.
     """
     return (
-        _with_previous(values)
+        with_previous(values)
         .where(F.col("previous").isNotNull())
         .select(
             RUN,
@@ -177,7 +177,7 @@ def single_linkage_merges(points: DataFrame, id_col: str, x_col: str, merges: in
     each = points.select(F.lit("").alias(RUN), F.col(x_col).cast("double").alias(X), pid.alias("min_id"), pid.alias("max_id"))
     width = (F.col(X) - F.col("previous.x")).alias("width")
     gap = F.when(F.col("previous").isNotNull(), F.struct(width, "previous.x", "previous.id"))
-    chain = materialize(_with_previous(each).select("bucket", X, "min_id", gap.alias("gap")))
+    chain = materialize(with_previous(each).select("bucket", X, "min_id", gap.alias("gap")))
     last = _nth_least(chain.where("gap is not null"), "gap", merges) if merges > 0 else None
     if last is not None:
         opens = F.col("gap") > F.struct(F.lit(last["width"]).alias("width"), F.lit(last["x"]).alias("x"), F.lit(last["id"]).alias("id"))

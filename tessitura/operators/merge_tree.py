@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessitura.operators.linkage import RUN, X, _with_previous
+from tessitura.operators.linkage import RUN, X, with_previous
 from tessitura.session import materialize
 
 #: Neighbouring groups whose remaining clusters are taken together in the next pass.
@@ -82,7 +82,7 @@ def merge_tree(points: DataFrame, id_col: str, x_col: str) -> DataFrame:
     )
     gap = F.coalesce(F.col(X) - F.col("previous.x"), F.lit(float("inf")))
     clusters = materialize(
-        _with_previous(values.withColumn(RUN, F.lit(""))).select(
+        with_previous(values.withColumn(RUN, F.lit(""))).select(
             F.col("bucket").cast("bigint").alias("bucket"), F.col("first").alias("number"), gap.alias("gap"), F.col("min_id").alias("left_id"), "size"
         )
     )
