@@ -1,9 +1,11 @@
-"""Quality classifier: indicators of character-shape n-grams scaled by class log-count ratios, and a linear hinge-loss model."""
+"""Quality classifier: indicators of word and character-shape n-grams scaled by class log-count ratios, and a linear hinge-loss model."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -11,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Hashed n-grams, and one more feature for a word that stands three times in a row.
+#: Hashed n-grams of shapes, one feature for a word that stands three times in a row, and hashed words and word pairs.
 HASHED = 1 << 16
-FEATURES = HASHED + 1
+WORD_BITS = 18
+FEATURES = HASHED + 1 + (1 << WORD_BITS)
 #: Longest n-gram of character shapes.
 LONGEST = 6
 #: Labelled documents on which the linear model is fitted, about; log-count ratios use all of them.
@@ -26,6 +29,9 @@ SMOOTHING = 1.0
 COST = 1.0
 EPOCHS = 12
 MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Words; in scripts that put no blanks between them, single characters.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+")
 
 
 def _shape_of_bytes() -> np.ndarray:
@@ -46,10 +52,11 @@ JOINED = np.isin(np.arange(256), [ord(c) for c in "aA0 "])
 
 
 def ngrams(text: str | None) -> np.ndarray:
-    """Distinct features of the whole ``text``: n-grams of its character shapes, hashed.
+    """Distinct features of the whole ``text``: words, word pairs and n-grams of character shapes, hashed.
 
-    Shapes tell prose from lists, shouting, markup and symbol noise in any language, and
-    short texts hold the same ones as long texts.  Null and empty texts have none.
+    Words tell what a text is about and how it says it.  Shapes tell prose from lists,
+    shouting, markup and symbol noise in any language, and short texts hold the same ones
+    as long texts.  Null and empty texts have none.
     """
     text = text or ""
     shape = SHAPE[np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)]
@@ -61,6 +68,10 @@ def ngrams(text: str | None) -> np.ndarray:
         seen[((code * MIX + np.uint64(n)) * MIX) >> np.uint64(48)] = True
     words = text.split()
     seen[HASHED] = any(a == b == c for a, b, c in zip(words, words[1:], words[2:]))
+    hashes = [crc32(word.encode("utf-8", "surrogatepass")) for word in WORD.findall(text.lower())]
+    single = np.array(hashes, dtype=np.uint64) * MIX
+    for code in (single, (single[:-1] ^ (single[:-1] >> np.uint64(32))) * MIX + single[1:]):
+        seen[HASHED + 1 + ((code * MIX) >> np.uint64(64 - WORD_BITS)).astype(np.int64)] = True
     return np.flatnonzero(seen)
 
 

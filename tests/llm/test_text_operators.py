@@ -257,6 +257,16 @@ def test_quality_of_held_out_documents(spark):
     assert all(0 <= r["score"] <= 1 for r in scored) and scored[200]["score"] == scored[201]["score"]
 
 
+def test_quality_tells_prose_apart_by_its_words(spark):
+    # Advertising and plain sentences made up for the test; both have the same marks, case and line ends.
+    rng = random.Random(5)
+    words = ["buy cheap pills now order today discount casino".split(), "the sun is up over quiet green hills".split()]
+    rows = [(i, " ".join(rng.choices(words[i % 2], k=4)), i % 2) for i in range(300)]
+    model = quality.fit(spark.createDataFrame(rows[:200], DOCS + ", label int"))
+    assert all((model.score(text) >= 0.5) == (label == 1) for _, text, label in rows[200:])
+    assert len(quality.ngrams("\u592a\u9633")) > len(quality.ngrams("\u592a"))
+
+
 def test_quality_needs_two_classes(spark):
     assert quality.fit(spark.createDataFrame([(1, "a", 0)], DOCS + ", label int")).score("b") < 0.5
     assert quality.fit(spark.createDataFrame([], DOCS + ", label int")).score("b") > 0.5
