@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from dataclasses import dataclass, field
 from html import unescape
 
 import numpy as np
@@ -31,6 +33,11 @@ SKIPPED_NAMES = set(
     "breadcrumbs cookie cookies consent notice comment comments reply replies respond disqus share sharing social "
     "related newsletter subscribe popup modal login search footer masthead complementary contentinfo".split()
 )
+#: Names that, standing alone, never describe a wrapper around the article.
+FIRM_NAMES = set(
+    "ad ads advert adverts advertisement sponsored promo comment comments reply replies respond disqus cookie cookies "
+    "consent related".split()
+)
 #: Elements that stand inside a line; every other tag ends the line.
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
@@ -51,13 +58,30 @@ def _is_skipped(tag: str, attributes: str, inside_article: bool) -> bool:
     return bool(names) and not SKIPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
 
 
-def page_lines(html: str) -> list[tuple[str, int, int]]:
-    """Lines of text as ``(text, characters outside links, article number)``.
+def _is_firm(tag: str, attributes: str) -> bool:
+    """Whether a skipped element can't be a wrapper around the article, as a form or ``class="with-sidebar"`` can."""
+    if tag in SKIPPED and tag != "form" or tag in ("header", *ROOTS):
+        return True
+    return not FIRM_NAMES.isdisjoint(" ".join("".join(m) for m in NAMES.findall(attributes)).lower().split())
+
+
+@dataclass
+class Skipped:
+    """Characters of text in a skipped element, by article number."""
+
+    firm: bool
+    sizes: Counter[int] = field(default_factory=Counter)
+
 
-    Skipped parts leave a gap of empty lines.  Text outside articles has number 0.
+def page_lines(html: str, wrappers: set[int]) -> tuple[list[tuple[str, int, int]], dict[int, Skipped]]:
+    """Lines of text as ``(text, characters outside links, article number)``, and the skipped elements by position.
+
+    Skipped parts leave a gap of empty lines.  Text outside articles has number 0.  Elements
+    at the positions in ``wrappers`` are not skipped.
     """
     lines: list[tuple[str, int, int]] = []
-    stack: list[tuple[str, bool, int]] = []
+    parts: dict[int, Skipped] = {}
+    stack: list[tuple[str, int, int]] = []
     line: list[str] = []
     at = linked = articles = 0
     gap = [("", 0, 0)] * WINDOW_LINES
@@ -71,9 +95,11 @@ def page_lines(html: str) -> list[tuple[str, int, int]]:
         linked = 0
 
     for m in [*MARKUP.finditer(html), None]:
-        skipped, root = stack[-1][1:] if stack else (False, 0)
-        if not skipped:
-            text = html[at : m.start() if m else len(html)]
+        skipped, root = stack[-1][1:] if stack else (0, 0)
+        text = html[at : m.start() if m else len(html)]
+        if skipped:
+            parts[skipped].sizes[root] += len(text.strip())
+        else:
             line.append(text)
             if any(s[0] == "a" for s in stack[-3:]):
                 linked += len(text)
@@ -94,15 +120,44 @@ def page_lines(html: str) -> list[tuple[str, int, int]]:
             if tag not in INLINE:
                 while stack and (stack[-1][0] in INLINE or stack[-1][0] == "p" or stack[-1][0] == tag in OPEN_ENDED):
                     stack.pop()
-            skipped, root = stack[-1][1:] if stack else (False, 0)
-            if not skipped and _is_skipped(tag, m[4], root > 0):
-                skipped = True
+            skipped, root = stack[-1][1:] if stack else (0, 0)
+            doubtful = at not in wrappers and _is_skipped(tag, m[4], root > 0)
+            if doubtful and not skipped:
+                skipped, root = at, 0
+                parts[at] = Skipped(_is_firm(tag, m[4]))
                 lines += gap
-            if tag in ROOTS and not skipped and root == 0:
+            if tag in ROOTS and not doubtful and root == 0:
                 articles += 1
                 root = articles
             stack.append((tag, skipped, root))
-    return lines
+    return lines, parts
+
+
+def article_lines(html: str) -> list[tuple[str, int, int]]:
+    """Lines of :func:`page_lines`, with no wrapper skipped that holds the article.
+
+    That is one with a longer article than stands outside it, or with most of the page's text.
+    """
+    wrappers: set[int] = set()
+    while True:
+        lines, parts = page_lines(html, wrappers)
+        outside: Counter[int] = Counter()
+        for text, _, root in lines:
+            outside[root] += len(text)
+        longest = max((n for root, n in outside.items() if root), default=0)
+        total = outside.total() + sum(part.sizes.total() for part in parts.values())
+        found = set()
+        for at, part in parts.items():
+            article = max((n for root, n in part.sizes.items() if root), default=0)
+            if part.firm:
+                holds = article > 0 and not outside.total()
+            else:
+                holds = article > longest or part.sizes.total() * 2 > total
+            if holds:
+                found.add(at)
+        if not found:
+            return lines
+        wrappers |= found
 
 
 def dense_regions(lengths: np.ndarray) -> list[tuple[int, int, int]]:
@@ -127,7 +182,7 @@ def extract(html: str | None) -> str:
     regions count.  Elsewhere text in links has no weight, and only regions about as dense
     as the densest count.
     """
-    lines = page_lines(html or "")
+    lines = article_lines(html or "")
     size: dict[int, int] = {}
     for text, _, root in lines:
         size[root] = size.get(root, 0) + len(text)

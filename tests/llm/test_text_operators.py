@@ -187,6 +187,19 @@ def test_pages_without_marked_articles():
     assert [main_text.extract(p) for p in (None, "", "<p>", "<a href='x")] == ["", "", "", ""]
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    ['<div class="layout with-sidebar">', '<div id="content" class="no-sidebar">', "<form>", '<body class="comments-open">'],
+)
+def test_wrappers_around_the_article_are_no_surroundings(wrapper):
+    text = "A long line of running text that tells a story."
+    around = '<div class="sidebar">Latest posts</div><section id="comments">' + "<p>Nice!</p>" * 40 + "</section>"
+    for article in (f"<article><p>{text}</p></article>", f"<main>{wrapper}<article>{text}</article></main>"):
+        assert main_text.extract(f"{wrapper}{article}{around}") == text
+    assert main_text.extract(f"{wrapper}<div><p>{text}</p></div>") == text
+    assert main_text.extract(f'<article>{text}<div class="related"><article>Teaser</article></div></article>') == text
+
+
 # Preference pairs: invented chat turns.
 
 
