@@ -46,6 +46,8 @@ INLINE = set(
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end where the next one of a block begins.
 OPEN_ENDED = {"p", "li", "dt", "dd", "td", "th", "tr", "option"}
+#: Elements that hold a piece of running text; any other one around them is its container.
+TEXT_PIECES = INLINE | set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd".split())
 ROOTS = ("article", "main")
 
 
@@ -65,6 +67,20 @@ def _is_firm(tag: str, attributes: str) -> bool:
     return not FIRM_NAMES.isdisjoint(" ".join("".join(m) for m in NAMES.findall(attributes)).lower().split())
 
 
+@dataclass
+class Line:
+    """A line of text; ``plain`` counts its characters outside links, ``root`` numbers its article, 0 for none.
+
+    ``container`` is the position of the element that holds the line's paragraph, and for lines
+    in an article the one that holds the article.
+    """
+
+    text: str = ""
+    plain: int = 0
+    root: int = 0
+    container: int = 0
+
+
 @dataclass
 class Skipped:
     """Characters of text in a skipped element, by article number."""
@@ -73,29 +89,29 @@ class Skipped:
     sizes: Counter[int] = field(default_factory=Counter)
 
 
-def page_lines(html: str, wrappers: set[int]) -> tuple[list[tuple[str, int, int]], dict[int, Skipped]]:
-    """Lines of text as ``(text, characters outside links, article number)``, and the skipped elements by position.
+def page_lines(html: str, wrappers: set[int]) -> tuple[list[Line], dict[int, Skipped]]:
+    """Lines of text, and the skipped elements by position.
 
-    Skipped parts leave a gap of empty lines.  Text outside articles has number 0.  Elements
-    at the positions in ``wrappers`` are not skipped.
+    Skipped parts leave a gap of empty lines.  Elements at the positions in ``wrappers`` are
+    not skipped.
     """
-    lines: list[tuple[str, int, int]] = []
+    lines: list[Line] = []
     parts: dict[int, Skipped] = {}
-    stack: list[tuple[str, int, int]] = []
+    stack: list[tuple[str, int, int, int]] = []
     line: list[str] = []
     at = linked = articles = 0
-    gap = [("", 0, 0)] * WINDOW_LINES
+    gap = [Line()] * WINDOW_LINES
 
-    def end_line(root: int) -> None:
+    def end_line(root: int, container: int) -> None:
         nonlocal linked
         text = " ".join(unescape("".join(line)).split())
         if text:
-            lines.append((text, max(0, len(text) - linked), root))
+            lines.append(Line(text, max(0, len(text) - linked), root, container))
         line.clear()
         linked = 0
 
     for m in [*MARKUP.finditer(html), None]:
-        skipped, root = stack[-1][1:] if stack else (0, 0)
+        skipped, root, container = stack[-1][1:] if stack else (0, 0, 0)
         text = html[at : m.start() if m else len(html)]
         if skipped:
             parts[skipped].sizes[root] += len(text.strip())
@@ -104,14 +120,14 @@ def page_lines(html: str, wrappers: set[int]) -> tuple[list[tuple[str, int, int]
             if any(s[0] == "a" for s in stack[-3:]):
                 linked += len(text)
         if m is None:
-            end_line(root)
+            end_line(root, container)
             break
         at = m.end()
         tag = (m[3] or "").lower()
         if not tag:
             continue
         if tag not in INLINE:
-            end_line(root)
+            end_line(root, container)
         if m[2]:
             depth = next((i for i in reversed(range(len(stack))) if stack[i][0] == tag), None)
             if depth is not None:
@@ -120,7 +136,7 @@ def page_lines(html: str, wrappers: set[int]) -> tuple[list[tuple[str, int, int]
             if tag not in INLINE:
                 while stack and (stack[-1][0] in INLINE or stack[-1][0] == "p" or stack[-1][0] == tag in OPEN_ENDED):
                     stack.pop()
-            skipped, root = stack[-1][1:] if stack else (0, 0)
+            skipped, root, container = stack[-1][1:] if stack else (0, 0, 0)
             doubtful = at not in wrappers and _is_skipped(tag, m[4], root > 0)
             if doubtful and not skipped:
                 skipped, root = at, 0
@@ -129,11 +145,13 @@ def page_lines(html: str, wrappers: set[int]) -> tuple[list[tuple[str, int, int]
             if tag in ROOTS and not doubtful and root == 0:
                 articles += 1
                 root = articles
-            stack.append((tag, skipped, root))
+            elif tag not in TEXT_PIECES and root == 0:
+                container = at
+            stack.append((tag, skipped, root, container))
     return lines, parts
 
 
-def article_lines(html: str) -> list[tuple[str, int, int]]:
+def article_lines(html: str) -> list[Line]:
     """Lines of :func:`page_lines`, with no wrapper skipped that holds the article.
 
     That is one with a longer article than stands outside it, or with most of the page's text.
@@ -142,8 +160,8 @@ def article_lines(html: str) -> list[tuple[str, int, int]]:
     while True:
         lines, parts = page_lines(html, wrappers)
         outside: Counter[int] = Counter()
-        for text, _, root in lines:
-            outside[root] += len(text)
+        for line in lines:
+            outside[line.root] += len(line.text)
         longest = max((n for root, n in outside.items() if root), default=0)
         total = outside.total() + sum(part.sizes.total() for part in parts.values())
         found = set()
@@ -178,20 +196,29 @@ def dense_regions(lengths: np.ndarray) -> list[tuple[int, int, int]]:
 def extract(html: str | None) -> str:
     """Main text of a page; empty for null, empty and text-free pages.
 
-    Where a page marks articles, the one with most text is the place to look and all its
-    regions count.  Elsewhere text in links has no weight, and only regions about as dense
-    as the densest count.
+    Where a page marks articles, the one with most text is the place to look, together with
+    the articles beside it that aren't mostly links, and all their lines count.  Elsewhere
+    text in links has no weight.  The main text then reaches from the first to the last region
+    that is about as dense as the densest, or that shares a container with such a region.
     """
     lines = article_lines(html or "")
-    size: dict[int, int] = {}
-    for text, _, root in lines:
-        size[root] = size.get(root, 0) + len(text)
+    size: Counter[int] = Counter()
+    plain: Counter[int] = Counter()
+    for line in lines:
+        size[line.root] += len(line.text)
+        plain[line.root] += line.plain
     marked = max((r for r in size if r), key=lambda r: size[r], default=0)
-    lengths = [(len(text) if r == marked else 0) if marked else plain for text, plain, r in lines]
-    regions = dense_regions(np.array(lengths, dtype=np.int64))
-    least = 0 if marked else DENSE_SHARE * max((peak for *_, peak in regions), default=0)
-    kept = [t for a, b, peak in regions if peak >= least for t, _, r in lines[a:b] if t and r == marked]
-    return " ".join(kept)
+    if marked:
+        beside = {line.container for line in lines if line.root == marked}
+        chosen = {line.root for line in lines if line.root and line.container in beside and plain[line.root] * 2 > size[line.root]}
+        return " ".join(line.text for line in lines if line.text and line.root in chosen | {marked})
+    regions = dense_regions(np.array([line.plain for line in lines], dtype=np.int64))
+    least = DENSE_SHARE * max((peak for *_, peak in regions), default=0)
+    containers = [{line.container for line in lines[a:b] if line.plain} for a, b, _ in regions]
+    dense = set().union(*(c for c, (*_, peak) in zip(containers, regions) if peak >= least))
+    main = [i for i, c in enumerate(containers) if c & dense]
+    kept = regions[main[0] : main[-1] + 1] if main else []
+    return " ".join(line.text for a, b, _ in kept for line in lines[a:b] if line.text)
 
 
 def main_text(html: Column) -> Column:

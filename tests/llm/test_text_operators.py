@@ -200,6 +200,19 @@ def test_wrappers_around_the_article_are_no_surroundings(wrapper):
     assert main_text.extract(f'<article>{text}<div class="related"><article>Teaser</article></div></article>') == text
 
 
+def test_short_and_split_parts_of_the_article_stay():
+    prose = "<p>" + "A long line of running text that tells a story. " * 20 + "</p>"
+    advert = '<div class="ad">Buy</div>'
+    page = f"<div>{prose}{advert}<p>Short middle.</p>{advert}{prose}{advert}<p>The end.</p></div><div class=footer>Site</div>"
+    text = main_text.extract(page)
+    assert text.count("story") == 40 and "Short middle." in text and text.endswith("The end.")
+    apart = f"<div>{prose}</div>{advert}<div><p>Between.</p></div>{advert}<div>{prose}</div>{advert}<div>Imprint</div>"
+    assert "Between." in main_text.extract(apart) and "Imprint" not in main_text.extract(apart)
+    cards = "<article><a href=x>Another story</a></article>"
+    split = f"<div><article>Part one, the longer one.</article>{advert}<article>Part two.</article>{cards}</div>"
+    assert main_text.extract(split) == "Part one, the longer one. Part two."
+
+
 # Preference pairs: invented chat turns.
 
 
