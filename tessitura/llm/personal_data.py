@@ -16,14 +16,17 @@ from tessitura.session import materialize
 MIN_SUPPORT = 20
 #: Share of them that must be known identifiers of one kind.
 MIN_CONFIDENCE = 0.9
+#: Different word pairs before known identifiers that a context of a single word must have been seen with;
+#: otherwise it says no more than the word pair does.
+MIN_VARIETY = 5
 #: Passes in which contexts and identifiers rate each other.
 PASSES = 3
-#: Characters before an identifier from which its context is taken.
+#: Characters on each side of an identifier from which its contexts are taken.
 CONTEXT_CHARS = 60
 
 #: Stands at both ends of a match while a text is cut up; its own occurrences are swapped for OTHER.
 MARK, OTHER = "\ue000", "\ue001"
-SPAN = "struct<kind: string, start: int, end: int, value: string, context: string>"
+SPAN = "struct<kind: string, start: int, end: int, value: string, before: string, after: string>"
 
 
 def _digits(value: Column) -> Column:
@@ -73,19 +76,27 @@ def _spans(text: Column, kind: str | None, needs: str | None, pattern: str, vali
     if needs:
         marked = F.when(F.contains(text, F.lit(needs)), marked).otherwise(F.lit(""))
     empty = F.struct(
-        F.lit(0).alias("at"), F.lit(False).alias("match"), F.lit("").alias("before"),
-        F.array().cast(f"array<{SPAN}>").alias("found"),
+        F.lit(0).alias("at"), F.lit(None).cast("string").alias("value"), F.lit(True).alias("is_text"),
+        F.lit("").alias("before"), F.array().cast(f"array<{SPAN}>").alias("found"),
     )
 
+    # Texts and matches take turns; a match is judged with the text after it.
     def step(state: Column, part: Column) -> Column:
-        end = state["at"] + F.length(part)
-        context = F.lower(F.regexp_extract(F.right(state["before"], F.lit(CONTEXT_CHARS)), r"(\S+\s+\S+|\S+)\s*$", 1))
+        value, is_text = state["value"], state["is_text"]
+        before = F.lower(F.regexp_extract(F.right(state["before"], F.lit(CONTEXT_CHARS)), r"(\S+\s+\S+|\S+)\s*$", 1))
+        after = F.lower(F.regexp_extract(F.left(part, F.lit(CONTEXT_CHARS)), r"^\s*(\S+)", 1))
         span = F.struct(
-            F.lit(kind).cast("string").alias("kind"), state["at"].alias("start"), end.alias("end"),
-            part.alias("value"), context.alias("context"),
+            F.lit(kind).cast("string").alias("kind"), (state["at"] - F.length(value)).alias("start"),
+            state["at"].alias("end"), value.alias("value"), before.alias("before"), after.alias("after"),
+        )
+        is_found = is_text & value.isNotNull() & valid(value)
+        return F.struct(
+            (state["at"] + F.length(part)).alias("at"),
+            F.when(~is_text, part).alias("value"),
+            (~is_text).alias("is_text"),
+            F.when(is_text, part).otherwise(state["before"]).alias("before"),
+            F.when(is_found, F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"),
         )
-        found = F.when(state["match"] & valid(part), F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct(end.alias("at"), (~state["match"]).alias("match"), part.alias("before"), found.alias("found"))
 
     return F.aggregate(F.split(marked, MARK), empty, step, lambda state: state["found"])
 
@@ -103,17 +114,34 @@ def _other_slots(text: Column, known: Column) -> Column:
     return F.filter(slots, lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
 
 
+def _contexts() -> Column:
+    """Contexts of a span: the two words before it, the word before it, and the word after it.
+
+    MARK stands for the span, and a blank at the start for any word.
+    """
+    before, after = F.col("before"), F.col("after")
+    return F.array_compact(
+        F.array(
+            F.when(before != "", F.concat(before, F.lit(MARK))),
+            F.when(before != "", F.concat(F.lit(" "), F.regexp_extract(before, r"\S+$", 0), F.lit(MARK))),
+            F.when(after != "", F.concat(F.lit(MARK), after)),
+        )
+    )
+
+
 def learn_contexts(spans: DataFrame) -> DataFrame:
-    """Trusted ``(context, kind)`` pairs learned from ``spans`` with ``kind``, ``value``, ``context``.
+    """Trusted ``(context, kind, confidence)`` learned from ``spans`` with ``kind``, ``value``, ``before``, ``after``.
 
     Known identifiers (those with a kind) score 1.  A context scores the mean of the distinct
     identifiers seen in it, and an unknown identifier the mean of its contexts, in turn.
     A context is trusted for its best kind at ``MIN_CONFIDENCE`` from ``MIN_SUPPORT``
-    identifiers on.
+    identifiers on, and a single word only if ``MIN_VARIETY`` word pairs stand before them.
     """
     # One row for each context and identifier, however often they meet.
     edges = materialize(
-        spans.filter("context <> ''").groupBy("context", "value").agg(F.min("kind").alias("known"))
+        spans.select(F.explode(_contexts()).alias("context"), "value", "kind", "before")
+        .groupBy("context", "value")
+        .agg(F.min("kind").alias("known"), F.min("before").alias("before"))
     )
     support = edges.groupBy("context").agg(F.count("*").alias("n")).filter(F.col("n") >= MIN_SUPPORT)
     edges = materialize(edges.join(support, "context"))
@@ -134,7 +162,17 @@ def learn_contexts(spans: DataFrame) -> DataFrame:
             )
             scores = seeds.union(learned.join(seeds.select("value"), "value", "left_anti"))
     best = contexts.groupBy("context").agg(F.max(F.struct("confidence", "kind")).alias("best"))
-    return best.filter(F.col("best.confidence") >= MIN_CONFIDENCE).select("context", "best.kind")
+    trusted = materialize(best.filter(F.col("best.confidence") >= MIN_CONFIDENCE).select("context", "best.*"))
+    varied = (
+        edges.filter("known is not null")
+        .join(trusted.select("context"), "context")
+        .select("context", "before")
+        .distinct()
+        .groupBy("context")
+        .agg(F.count("*").alias("pairs"))
+    )
+    is_pair = ~F.col("context").startswith(" ") & ~F.col("context").startswith(MARK)
+    return trusted.join(varied, "context").filter(is_pair | (F.col("pairs") >= MIN_VARIETY)).drop("pairs")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -157,9 +195,12 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     learned = (
         spans.filter("kind is null")
         .drop("kind")
+        .withColumn("context", F.explode(_contexts()))
         .join(contexts, "context")
-        .groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key"))
-        .agg(F.array_sort(F.collect_set(F.struct("kind", "start", "end", "value", "context"))).alias("learned"))
+        .groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key"), "start", "end", "value", "before", "after")
+        .agg(F.max(F.struct("confidence", "kind"))["kind"].alias("kind"))
+        .groupBy("_id", "_key")
+        .agg(F.array_sort(F.collect_set(F.struct("kind", "start", "end", "value", "before", "after"))).alias("learned"))
     )
     same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
     return found.join(learned, same, "left").select(

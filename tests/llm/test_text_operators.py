@@ -167,6 +167,17 @@ def test_contexts_find_identifiers_in_unknown_formats(spark):
     assert out[91] == "they counted to: 1234 sheep" and out[92] is None
 
 
+def test_one_word_is_context_enough(spark):
+    # Numbers and words made up for the test.
+    known = [(i, f"word{chr(97 + i % 26)}{'x' * (i // 26)} tel: +1 555 010 {1000 + i} then{'y' * i}") for i in range(40)]
+    after = [(100 + i, f"{'z' * (i + 1)} at user{i}@mail.example (mailbox) too") for i in range(40)]
+    docs = [*known, *after, (200, "new tel: 0555/1234 now"), (201, "ask user77 (mailbox) first"), (202, "new 5678 now")]
+    out = {r["doc_id"]: r["text"] for r in personal_data.redact_documents(spark.createDataFrame(docs, DOCS)).collect()}
+    assert out[200] == "new tel: <PHONE>/1234 now"
+    assert out[201] == "ask <EMAIL> (mailbox) first"
+    assert out[202] == "new 5678 now"
+
+
 # Article text
 
 
