@@ -11,7 +11,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessitura.llm import bpe, decontaminate, main_text, personal_data, quality, simhash, url_filter, vector_search
+from tessitura.llm import (
+    bpe,
+    decontaminate,
+    main_text,
+    personal_data,
+    quality,
+    simhash,
+    source_divergence,
+    url_filter,
+    vector_search,
+)
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -133,3 +143,8 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def source_differences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return source_divergence.source_divergence(read(spark, base_dir, "documents"))
