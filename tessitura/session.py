@@ -25,7 +25,6 @@ def shared_root(spark: SparkSession) -> str:
                 f"{CHECKPOINT_CONF} must name a shared folder when running on a cluster"
             )
         root = tempfile.mkdtemp(prefix="tessitura-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
