@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessitura.llm.terms import WORDS, count_terms
-from tessitura.session import materialize
+from tessitura.session import scratch_path
 
 #: Documents of a language that a term must stand in to be compared.
 MIN_DOCUMENTS = 30
@@ -83,45 +83,77 @@ def _weighted_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``(lang, term, source, n, n_everywhere)`` for the terms in at least ``min_documents`` documents of a language."""
+    """``(lang, term, n, counts)`` for the terms in at least ``min_documents`` documents of a language.
+
+    ``counts`` has an entry for each source that uses the term.
+    """
     schema = "lang string, source string, term string, n bigint, docs bigint"
     counted = distinct_texts(docs).mapInArrow(_weighted_counts, schema)
     # Tasks hand on sums, so the commonest term has a few rows from each task.
     by_source = counted.repartition("lang", "term").groupBy("lang", "term", "source").agg(
         F.sum("n").alias("n"), F.sum("docs").alias("docs")
     )
-    whole = Window.partitionBy("lang", "term")
-    summed = by_source.withColumn("n_everywhere", F.sum("n").over(whole)).withColumn("docs", F.sum("docs").over(whole))
+    summed = by_source.groupBy("lang", "term").agg(
+        F.sum("docs").alias("docs"), F.sum("n").alias("n"), F.collect_list(F.struct("source", "n")).alias("counts")
+    )
     return summed.filter(F.col("docs") >= min_documents).drop("docs")
 
 
-def _share(n: str, size: str) -> Column:
+def _share(n: Column, size: Column) -> Column:
     """Share of a term in parts of UNIT, at least 1.  Decimals keep it exact for any count."""
-    return F.expr(f"1 + (cast({n} + {PRIOR} AS decimal(20, 0)) * {UNIT}) div {size}")
+    parts = (n + PRIOR).cast("decimal(20,0)") * F.lit(UNIT)
+    return F.call_function("div", parts, size) + 1
+
+
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    """``table`` written to the shared folder and read back, so that Spark knows its size."""
+    path = scratch_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
 
+def _languages(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """``(lang, n_terms, size, sources)``: smoothed sizes of each language and, by name, of its sources.
 
-def _pair_values(groups: DataFrame, shares: DataFrame) -> DataFrame:
+    ``absent`` is the share of a term that the source lacks, 0 where there are no terms.
+    """
+    known = counts.groupBy("lang").agg(F.count("*").alias("n_terms"), F.sum("n").alias("n_lang"))
+    sizes = counts.select("lang", F.inline("counts")).groupBy("lang", "source").agg(F.sum("n").alias("n"))
+    groups = docs.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").join(known, "lang", "left")
+    size = F.nullif(F.coalesce("n", F.lit(0)) + PRIOR * F.col("n_terms"), F.lit(0))
+    groups = groups.select("lang", "source", "n_terms", "n_lang", size.alias("size"))
+    absent = F.coalesce(_share(F.lit(0), F.col("size")), F.lit(0)).alias("absent")
+    return groups.groupBy("lang").agg(
+        F.coalesce(F.first("n_terms"), F.lit(0)).alias("n_terms"),
+        F.first(F.col("n_lang") + PRIOR * F.col("n_terms")).alias("size"),
+        F.map_from_entries(F.collect_list(F.struct("source", F.struct("size", absent)))).alias("sources"),
+    )
+
+
+def _pair_values(langs: DataFrame, shares: DataFrame) -> DataFrame:
     """``(lang, source, item, value)``: summed share differences of every two sources, both ways round.
 
     The sum starts as if both sources lacked every term.  The terms of each source are then
     put right by distinct share, and the terms that both have, one by one.
     """
-    a = groups.select("lang", "source", "n_terms", F.col("absent").alias("a0"))
-    b = groups.select("lang", F.col("source").alias("item"), F.col("absent").alias("b0"))
+    sources = langs.select("lang", "n_terms", F.explode("sources").alias("source", "of"))
+    a = sources.select("lang", "n_terms", "source", F.col("of.absent").alias("a0"))
+    b = sources.select("lang", F.col("source").alias("item"), F.col("of.absent").alias("b0"))
     none = F.abs(F.col("a0") - F.col("b0"))
     pairs = a.join(b, "lang").filter("source <> item")
     lacking = pairs.filter("source < item").select("lang", "source", "item", (F.col("n_terms") * none).alias("value"))
 
-    by_share = shares.groupBy("lang", "source", "share").agg(F.count("*").alias("n"))
+    by_share = shares.select("lang", F.inline("shares")).groupBy("lang", "source", "share").agg(F.count("*").alias("n"))
     one_sided = (F.abs(F.col("share") - F.col("b0")) - none) * F.col("n")
     own = pairs.join(by_share, ["lang", "source"]).select(
         "lang", F.least("source", "item").alias("source"), F.greatest("source", "item").alias("item"), one_sided.alias("value")
     )
 
-    left = shares.select("lang", "term", "source", F.col("share").alias("a"), F.col("absent").alias("a0"))
-    right = shares.select("lang", "term", F.col("source").alias("item"), F.col("share").alias("b"), F.col("absent").alias("b0"))
+    first = shares.select("lang", "shares", F.inline("shares").alias("source", "a", "a0"))
+    later = F.filter("shares", lambda s: s["source"] > F.col("source"))
     both = F.abs(F.col("a") - F.col("b")) - F.abs(F.col("a") - F.col("b0")) - F.abs(F.col("a0") - F.col("b")) + none
-    common = left.join(right, ["lang", "term"]).filter("source < item").select("lang", "source", "item", both.alias("value"))
+    common = first.select("lang", "source", "a", "a0", F.inline(later).alias("item", "b", "b0"))
+    common = common.select("lang", "source", "item", both.alias("value"))
 
     summed = lacking.union(own).union(common).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
     return summed.union(summed.select("lang", "item", "source", "value"))
@@ -140,22 +172,21 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
     language has no terms to compare.  Empty ``docs`` give an empty result.
     """
     docs = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    counts = materialize(term_counts(docs, min_documents))
-    sizes = counts.groupBy("lang", "source").agg(F.sum("n").alias("n_source"))
-    langs = counts.groupBy("lang").agg(F.count_distinct("term").alias("n_terms"), F.sum("n").alias("n_lang"))
-    groups = docs.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").join(langs, "lang", "left")
-    groups = groups.fillna(0, ["n_source", "n_terms", "n_lang"])
-    smoothed = {c: F.nullif(F.col(c) + PRIOR * F.col("n_terms"), F.lit(0)) for c in ("n_source", "n_lang")}
-    groups = groups.select("lang", "source", "n_terms", *(size.alias(c) for c, size in smoothed.items()))
-    groups = materialize(groups.withColumn("absent", F.coalesce(_share("0", "n_source"), F.lit(0))))
-
-    shares = counts.join(groups, ["lang", "source"]).select(
-        "lang", "source", "term", "absent", _share("n", "n_source").alias("share"), _share("n_everywhere", "n_lang").alias("usual")
+    counts = _stored(term_counts(docs, min_documents), "term-counts")
+    langs = _stored(_languages(docs, counts), "source-sizes")
+
+    def share(count: Column) -> Column:
+        source = F.col("sources")[count["source"]]
+        return F.struct(count["source"].alias("source"), _share(count["n"], source["size"]).alias("share"), source["absent"].alias("absent"))
+
+    shares = counts.join(langs, "lang").select(
+        "lang", "term", _share(F.col("n"), F.col("size")).alias("usual"), F.transform("counts", share).alias("shares")
     )
-    pairs = _pair_values(groups, shares).select("lang", "source", F.lit("pair").alias("part"), "item", "value")
-    terms = shares.filter("share > usual").select(
-        "lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), (F.col("share") - F.col("usual")).alias("value")
+    shares = _stored(shares, "term-shares")
+    pairs = _pair_values(langs, shares).select("lang", "source", F.lit("pair").alias("part"), "item", "value")
+    terms = shares.select("lang", F.col("term").alias("item"), "usual", F.inline("shares")).filter("share > usual").select(
+        "lang", "source", F.lit("term").alias("part"), "item", (F.col("share") - F.col("usual")).alias("value")
     )
-    order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
+    order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     ranked = [part.withColumn("rank", F.row_number().over(order)) for part in (pairs, terms)]
     return ranked[0].union(ranked[1].filter(F.col("rank") <= top_terms))
