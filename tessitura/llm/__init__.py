@@ -14,6 +14,8 @@ them to the standard tables (``documents``, ``pages``, ``benchmark``, ``labels``
 * ``url_filter``      -- URL rules and exact membership by a cascade of Bloom filters
 * ``decontaminate``   -- benchmark passages inside training documents
 * ``quality``         -- quality classifier over character n-grams
+* ``inner_product_search`` -- vectors with the highest integer inner products, exactly
+* ``lexical_search``  -- documents that rank highest for the terms of each query text
 * ``source_divergence`` -- how the sources of a language differ in their words
 * ``terms``           -- terms of texts, used by the two modules above
 * ``components``      -- connected components, used by ``simhash``

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tessitura.llm import (
     bpe,
     decontaminate,
+    inner_product_search,
+    lexical_search,
     main_text,
     personal_data,
     quality,
@@ -145,6 +147,16 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def highest_inner_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten other vectors with the highest integer inner product for every hundredth vector."""
+    return inner_product_search.highest_inner_products(read(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def documents_for_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty documents that rank highest for the terms of each benchmark item."""
+    return lexical_search.rank_documents(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+
+
 def source_differences(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far the sources of each language differ in their words, and by which words."""
     return source_divergence.source_divergence(read(spark, base_dir, "documents"))

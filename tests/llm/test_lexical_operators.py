@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
 
-from tessitura.llm import terms
+from tessitura.llm import lexical_search, terms
 from tessitura.llm.source_divergence import source_divergence
 
 
@@ -65,3 +66,52 @@ def test_source_divergence_equals_a_full_comparison(spark, monkeypatch):
     assert len(got) == len(set(got))
     assert set(got) == slow_divergence(rows, 12, 6)
     assert source_divergence(docs.limit(0)).count() == 0
+
+
+# Ranked search
+
+
+def slow_ranks(docs: list[tuple], items: list[tuple], k: int) -> set[tuple]:
+    counts = [(doc, Counter(slow_terms(text, digits=True))) for doc, text in docs if doc is not None]
+    n_docs, n_terms = sum(bool(c) for _, c in counts), sum(c.total() for _, c in counts)
+    in_docs = Counter(term for _, c in counts for term in c)
+    found = set()
+    for item, text in set(items):
+        ranked = []
+        for doc, c in counts:
+            length = 75 + 25 * c.total() * n_docs // n_terms
+            score = 0
+            for term in slow_terms(text, digits=True):
+                weight = math.floor(1000 * math.log((2 * n_docs + 2) / (2 * in_docs[term] + 1)))
+                score += weight * (10**9 * c[term] // (1000 * c[term] + 12 * length))
+            if score > 0:
+                ranked.append((-score, doc))
+        found |= {(item, rank, doc, -score) for rank, (score, doc) in enumerate(sorted(ranked)[:k], 1)}
+    return found
+
+
+def test_ranked_search_equals_a_full_comparison(spark, monkeypatch):
+    monkeypatch.setattr(lexical_search, "SHARD_DOCS", 37)
+    monkeypatch.setattr(lexical_search, "BLOCK_TERMS", 300)  # several blocks
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(300)]
+    usual = [1 / (i + 1) for i in range(300)]
+    texts = [" ".join(rng.choices(words, usual, k=rng.randrange(1, 60))) for _ in range(400)]
+    docs = list(enumerate(texts)) + [(1000 + i, texts[0]) for i in range(40)] + [(None, "w1"), (2000, None), (2001, "")]
+    docs.append((2002, "W250. " * 3_000))
+    items = [(i, " ".join(rng.choices(words, k=rng.randrange(1, 12)))) for i in range(12)]
+    items += [(20, " ".join(words)), (21, "W1 w1, w2"), (22, "unknown"), (23, None), (24, "--"), (None, "w1"), items[0]]
+    found = lexical_search.rank_documents(
+        spark.createDataFrame(docs, "doc_id long, text string").selectExpr("*", "1 AS id"),
+        spark.createDataFrame(items, "item_id int, text string"),
+        k=15,
+    ).collect()
+    want = slow_ranks(docs, [i for i in items if i[0] is not None], 15)
+    assert len(found) == len(want)
+    assert {tuple(r) for r in found} == want
+
+
+def test_ranked_search_of_empty_tables(spark):
+    none = spark.createDataFrame([], "doc_id long, item_id long, text string")
+    some = spark.createDataFrame([(1, 1, "a")], none.schema)
+    assert [lexical_search.rank_documents(a, b).count() for a, b in ((none, some), (some, none), (some, some))] == [0, 0, 1]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from tessitura.llm import fixity, vector_search
+from tessitura.llm import fixity, inner_product_search, vector_search
 
 
 def test_neighbours_equal_brute_force(spark, monkeypatch):
@@ -33,6 +33,37 @@ def test_fewer_rows_than_neighbours(spark):
     assert vector_search.nearest_neighbours(spark.createDataFrame([], schema), F.lit(True)).count() == 0
 
 
+def test_inner_products_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(inner_product_search, "SHARD_ROWS", 150)
+    rng = np.random.default_rng(6)
+    points = rng.normal(size=(900, 16)) * 0.2
+    points[200:420] = points[200]  # many copies: ties go to the smaller id
+    points[500] = 0
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    rows += [rows[40], rows[41], (None, [9.0] * 16), (1000, None), (1020, [None] + [9.0] * 15), (1040, [float("inf")] * 16)]
+    rows += [(1060, [0.5] * 3), (1080, [])]  # filled up with zeros
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("shard", F.lit("x"))
+    found = inner_product_search.highest_inner_products(vectors, F.col("vec_id") % 20 == 0, k=7).collect()
+
+    ids = np.array([*range(900), 1060, 1080])
+    whole = np.floor(np.vstack([points, [0.5] * 3 + [0] * 13, [0] * 16]) * 1024).astype(np.int64)
+    want = set()
+    for query in np.flatnonzero(ids % 20 == 0):
+        scores = whole @ whole[query]
+        best = [i for i in np.lexsort((ids, -scores)) if i != query][:7]
+        want |= {(ids[query], rank, ids[i], scores[i]) for rank, i in enumerate(best, 1)}
+    assert len(found) == len(want)
+    assert {tuple(r) for r in found} == want
+
+
+def test_inner_products_of_few_rows(spark):
+    schema = "vec_id long, embedding array<float>"
+    few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, -1.0])], schema)
+    found = inner_product_search.highest_inner_products(few, F.col("vec_id") == 0)
+    assert [tuple(r) for r in found.collect()] == [(0, 1, 1, 0)]
+    assert inner_product_search.highest_inner_products(few.limit(0), F.lit(True)).count() == 0
+
+
 def test_audit_finds_exactly_the_damage(spark, monkeypatch):
     monkeypatch.setattr(fixity, "RANGE_BYTES", 64)
     monkeypatch.setattr(fixity, "FAN_OUT", 2)
