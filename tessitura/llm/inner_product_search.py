@@ -24,7 +24,7 @@ SEGMENTS = 64
 #: Each band of impacts reaches down to this share of the one before.
 BAND = 0.6
 #: Rows left of a shard when exact scores become cheaper than further bands.
-FEW_ROWS = 0.02
+FEW_ROWS = 0.2
 
 
 def _integers(vectors: pa.Array, scale: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,7 +81,7 @@ class Shard:
             likely = possible[np.argpartition(-most[possible], k - 1)[:k]]
             least = np.min(self.rows[likely] @ query)
             # A bound as high as the least score may belong to a tie; the margin covers rounding.
-            possible = possible[most[possible] * (1 + 1e-12) + 1 >= least]
+            possible = possible[most[possible] + 1e-12 * np.abs(most[possible]) + 1 >= least]
         scores = self.rows[possible] @ query
         best = np.lexsort((self.ids[possible], -scores))[:k]
         return self.ids[possible[best]], scores[best]
