@@ -16,10 +16,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tessitura.plans import artist_clusters, ingest, linkage, runs, song_tiers, streams
+from tessitura.plans import artist_clusters, ingest, linkage, runs, similar_songs, song_tiers, streams
 
 PLANS = Path(song_tiers.__file__).resolve().parent
-MODULES = [song_tiers, artist_clusters, ingest, linkage, streams, runs]
+MODULES = [song_tiers, artist_clusters, ingest, linkage, streams, runs, similar_songs]
 SQL = {p.stem: p.read_text() for p in sorted(PLANS.glob("*.sql"))}
 TABLES = ["song_info", "artist_terms", "similar_artists", "song_deliveries"]
 
