@@ -8,7 +8,8 @@ is the chain of sorted neighbours.  So with points sorted by (x, id):
 
 Equal values are adjacent with gaps of width 0, so the work runs on the
 distinct values ``(x, n, min_id, max_id)``: an aggregation whose map-side
-partial counts absorb hot values.  Gaps between neighbouring distinct values
+partial counts absorb hot values.  The points themselves are read once more,
+to be labelled.  Gaps between neighbouring distinct values
 come from a window over range partitions of the values; each bucket's first
 value takes its predecessor from a small table of bucket maxima.  Only bounded
 results (the k - 1 cuts, the widest closed gap) return to Python.
@@ -24,6 +25,10 @@ from pyspark.sql import functions as F
 from tessitura.session import materialize
 
 RUN, X = "run", "x"
+#: Rows that a selection may take to one task; longer ones sort in range partitions.
+TAKEN_AT_ONCE = 10_000
+#: Points of one value that are paired with another value's in one block.
+PAIR_BLOCK = 5_000
 
 
 def distinct_values(points: DataFrame, id_col: str, x_col: str, run_col: str | None = None) -> DataFrame:
@@ -36,12 +41,17 @@ def distinct_values(points: DataFrame, id_col: str, x_col: str, run_col: str | N
     )
 
 
+def range_buckets(values: DataFrame) -> DataFrame:
+    """``values`` stored in range partitions, numbered by ``bucket``.
+
+    The buckets are balanced for any values, and the plan doesn't grow with them.
+    """
+    return materialize(values.repartitionByRange(RUN, X, "min_id").withColumn("bucket", F.spark_partition_id()))
+
+
 def with_previous(values: DataFrame) -> DataFrame:
     """``values`` in range partitions (``bucket``), each with the ``previous`` (x, id) of its run."""
-    # Range partitions are the buckets: balanced for any values, and the plan doesn't grow with them.
-    bucketed = materialize(
-        values.repartitionByRange(RUN, X, "min_id").withColumn("bucket", F.spark_partition_id())
-    )
+    bucketed = values if "bucket" in values.columns else range_buckets(values)
     last = F.struct(F.col(X).alias("x"), F.col("max_id").alias("id"))
     inner = bucketed.withColumn("inner", F.lag(last).over(Window.partitionBy(RUN, "bucket").orderBy(X, "min_id")))
     # The last value of each bucket, handed to the next non-empty bucket: one row per bucket.
@@ -80,143 +90,168 @@ def widest_gaps(gaps: DataFrame, n: int = 10) -> DataFrame:
     return gaps.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
 
 
-def _cuts_for_k(points: DataFrame, id_col: str, x_col: str, gaps: DataFrame, n_values: int, k: int) -> list[tuple[float, str]]:
+def _cuts_for_k(points: DataFrame, id_col: str, x_col: str, gaps: DataFrame, k: int) -> list[tuple[float, str, str | None]]:
     """Positions (x, id) after which single linkage into k clusters cuts.
 
-    Gap order is (width, left x, left id); the last k - 1 gaps stay open.
+    A cut between equal values also has the id that follows it.  Gap order is (width, left x, left id); the last k - 1 gaps stay open.
     When there are fewer than k - 1 positive gaps, the remaining cuts fall on
     zero-width gaps between equal values, the highest (x, id) positions first.
     """
     if k <= 1:
         return []
-    open_pos = [
-        (float(r["lower"]), r["left_id"])
-        for r in gaps.orderBy(F.desc("width"), F.desc("lower")).limit(k - 1).collect()
-    ]
-    need = k - 1 - len(open_pos)
+    widest = gaps.orderBy(F.desc("width"), F.desc("lower")).limit(k - 1).collect()
+    cuts = [(float(r["lower"]), r["left_id"], None) for r in widest]
+    need = k - 1 - len(cuts)
     if need > 0:
-        # Zero-width gaps: every point but the greatest id of its value starts one.
-        take = need + n_values
-        rows = points.select(F.col(x_col).cast("double").alias("x"), F.col(id_col).cast("string").alias("id")).orderBy(
-            F.desc("x"), F.desc("id")
-        ).limit(take).collect()
-        seen: set[float] = set()
-        zero = []
-        for r in rows:
-            if r["x"] in seen:
-                zero.append((float(r["x"]), r["id"]))
-            else:
-                seen.add(r["x"])
-        open_pos += zero[:need]
-    return open_pos
-
-
-def segment_column(x: Column, pid: Column, cuts: Sequence[tuple[float, str]]) -> Column:
+        # Fewer than k values.  Every point but the greatest id of its value starts a zero-width gap.
+        point = F.struct(F.col(x_col).cast("double").alias("x"), F.col(id_col).cast("string").alias("id"))
+        rows = points.select(point.alias("p")).orderBy(F.desc("p")).limit(need + len(cuts) + 1).collect()
+        highest = [r["p"] for r in rows]
+        cuts += [(p["x"], p["id"], after["id"]) for after, p in zip(highest, highest[1:]) if p["x"] == after["x"]][:need]
+    return cuts
+
+
+def segment_column(x: Column, pid: Column, cuts: Sequence[tuple[float, str, str | None]]) -> Column:
     """Number of cut positions that lie before the point (x, id)."""
     seg = F.lit(0)
     me = F.struct(x.alias("x"), pid.alias("id"))
-    for cx, cid in cuts:
+    for cx, cid, _ in cuts:
         seg = seg + F.when(me > F.struct(F.lit(cx).alias("x"), F.lit(cid).alias("id")), 1).otherwise(0)
     return seg
 
 
-def label_segments(points: DataFrame, id_col: str, x_col: str, cuts: Sequence[tuple[float, str]], out: str = "cluster_id") -> DataFrame:
-    """Cluster id (least member id) for segments between cut positions."""
-    seg = segment_column(F.col(x_col).cast("double"), F.col(id_col).cast("string"), cuts)
-    withseg = points.withColumn("_seg", seg)
-    firsts = withseg.groupBy("_seg").agg(F.min(id_col).cast("string").alias(out))
-    # One row per segment (at most len(cuts) + 1): a bounded broadcast.
-    return withseg.join(F.broadcast(firsts), "_seg").drop("_seg")
+def single_linkage_k_sweep(points: DataFrame, id_col: str, x_col: str, k_values: Sequence[int]) -> DataFrame:
+    """Single linkage into k clusters for each k: one row per (k, point), with ``cluster_id`` = least member id.
+
+    Clusters are named from the distinct values, so that the points are read once for all k.
+    """
+    values = range_buckets(distinct_values(points, id_col, x_col))
+    cuts = _cuts_for_k(points, id_col, x_col, neighbour_gaps(values), max(k_values))
 
+    def segments(x: Column, pid: Column) -> Column:
+        return F.inline(F.array(*[F.struct(F.lit(k).alias("k"), segment_column(x, pid, cuts[: k - 1]).alias("_seg")) for k in k_values]))
 
-def single_linkage_k(points: DataFrame, id_col: str, x_col: str, k: int = 3) -> DataFrame:
-    """Single linkage into k clusters: adds ``cluster_id`` = least member id."""
-    values = distinct_values(points, id_col, x_col)
-    gaps = neighbour_gaps(values)
-    n_values = values.count()
-    cuts = _cuts_for_k(points, id_col, x_col, gaps, n_values, k)
-    return label_segments(points, id_col, x_col, cuts)
+    # The first id of each value, and the first after each cut between equal values.
+    inside = [(x, after) for x, _, after in cuts if after is not None]
+    first_ids = values.select(X, "min_id").union(points.sparkSession.createDataFrame(inside, f"{X} double, min_id string"))
+    names = first_ids.select("min_id", segments(F.col(X), F.col("min_id"))).groupBy("k", "_seg").agg(F.min("min_id").alias("cluster_id"))
+    labelled = points.select("*", segments(F.col(x_col).cast("double"), F.col(id_col).cast("string")))
+    # One row per k and segment, so at most k rows for each k.
+    return labelled.join(F.broadcast(names), ["k", "_seg"]).select(*points.columns, "k", "cluster_id")
 
 
-def single_linkage_k_sweep(points: DataFrame, id_col: str, x_col: str, k_values: Sequence[int]) -> DataFrame:
-    """Labels for several k at once: one row per (k, point) with cluster_id."""
-    values = distinct_values(points, id_col, x_col)
-    gaps = neighbour_gaps(values)
-    n_values = values.count()
-    kmax = max(k_values)
-    cuts_all = _cuts_for_k(points, id_col, x_col, gaps, n_values, kmax)
-    parts = []
-    for k in k_values:
-        lab = label_segments(points, id_col, x_col, cuts_all[: k - 1])
-        parts.append(lab.withColumn("k", F.lit(k)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def single_linkage_k(points: DataFrame, id_col: str, x_col: str, k: int = 3) -> DataFrame:
+    """Single linkage into k clusters: adds ``cluster_id`` = least member id."""
+    return single_linkage_k_sweep(points, id_col, x_col, [k]).drop("k")
 
 
 def _nth_least(df: DataFrame, key: str, n: int):
-    """The ``n``-th least value of ``key`` (from 1), or None if there are fewer rows."""
+    """The ``n``-th least value of ``key`` (from 1), which has that many rows."""
+    if n <= TAKEN_AT_ONCE:
+        return df.select(key).orderBy(key).limit(n).agg(F.max(key)).first()[0]
     sorted_parts = materialize(df.select(key).repartitionByRange(key).withColumn("part", F.spark_partition_id()))
     for part in sorted_parts.groupBy("part").count().orderBy("part").collect():  # one row per partition
         if n <= part["count"]:
-            rank = F.row_number().over(Window.partitionBy("part").orderBy(key))
-            return sorted_parts.where(F.col("part") == part["part"]).withColumn("rank", rank).where(F.col("rank") == n).first()[key]
+            break
         n -= part["count"]
-    return None
+    rank = F.row_number().over(Window.partitionBy("part").orderBy(key))
+    return sorted_parts.where(F.col("part") == part["part"]).withColumn("rank", rank).where(F.col("rank") == n).first()[key]
 
 
-def single_linkage_merges(points: DataFrame, id_col: str, x_col: str, merges: int = 100) -> DataFrame:
-    """Single linkage after exactly ``min(merges, n - 1)`` merges: ``(id, x, cluster_id)``.
+def _merge_copies(each: DataFrame, values: DataFrame, copies: dict[int, int], merges: int) -> DataFrame:
+    """Labels when ``merges`` only joins equal values: the lowest values first, and of each its least ids.
 
-    The closed gaps are the first in (width, left x, left id) order.  Clusters are the runs
-    of points between open gaps, numbered by a running count in each range partition plus the
-    counts of those before it, so any number of merges works alike.
+    ``copies`` counts the points of each bucket of ``values`` beyond the first of their value.
+    """
+    for bucket in sorted(copies):
+        if merges <= copies[bucket]:
+            break
+        merges -= copies[bucket]
+    joined = F.sum(F.col("n") - 1).over(Window.partitionBy("bucket").orderBy(X))
+    reached = values.where(F.col("bucket") == bucket).withColumn("joined", joined).where(F.col("joined") >= merges)
+    last = reached.orderBy(X).first()
+    left_over = last["joined"] - merges
+    # The value at which the merges run out joins only its least ids.
+    last_id = last["max_id"]
+    if left_over:
+        last_id = _nth_least(each.where(F.col(X) == last[X]), "id", last["n"] - left_over)
+    names = values.where((F.col("n") > 1) & (F.col(X) <= last[X])).select(X, "min_id")
+    merged = F.col("min_id").isNotNull() & ((F.col(X) < last[X]) | (F.col("id") <= last_id))
+    return each.join(names, X, "left").withColumn("cluster_id", F.when(merged, F.col("min_id")).otherwise(F.col("id")))
+
+
+def _merge_values(each: DataFrame, values: DataFrame, merges: int) -> DataFrame:
+    """Labels once all equal values and the ``merges`` narrowest gaps between values are joined.
+
+    Clusters are the runs of values between open gaps, numbered by a running count in each
+    bucket plus the counts of those before it.
     """
-    pid = F.col(id_col).cast("string")
-    each = points.select(F.lit("").alias(RUN), F.col(x_col).cast("double").alias(X), pid.alias("min_id"), pid.alias("max_id"))
     width = (F.col(X) - F.col("previous.x")).alias("width")
-    gap = F.when(F.col("previous").isNotNull(), F.struct(width, "previous.x", "previous.id"))
-    chain = materialize(with_previous(each).select("bucket", X, "min_id", gap.alias("gap")))
-    last = _nth_least(chain.where("gap is not null"), "gap", merges) if merges > 0 else None
-    if last is not None:
-        opens = F.col("gap") > F.struct(F.lit(last["width"]).alias("width"), F.lit(last["x"]).alias("x"), F.lit(last["id"]).alias("id"))
-    else:
-        opens = F.lit(merges <= 0)
-    chain = chain.withColumn("opens", (F.col("gap").isNotNull() & opens).cast("bigint"))
+    gap = F.when(F.col("previous").isNotNull(), F.struct(width, "previous.x"))
+    chain = with_previous(values).select("bucket", X, "min_id", gap.alias("gap"))
+    opens = F.col("gap").isNotNull()
+    if merges > 0:
+        last = _nth_least(chain.where("gap is not null"), "gap", merges)
+        opens = opens & (F.col("gap") > F.struct(F.lit(last["width"]).alias("width"), F.lit(last["x"]).alias("x")))
+    chain = chain.withColumn("opens", opens.cast("bigint"))
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     # One row per range partition.
     offsets = chain.groupBy("bucket").agg(F.sum("opens").alias("n")).select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    running = F.sum("opens").over(Window.partitionBy("bucket").orderBy(X, "min_id").rowsBetween(Window.unboundedPreceding, 0))
+    running = F.sum("opens").over(Window.partitionBy("bucket").orderBy(X))
     runs = chain.withColumn("running", running).join(F.broadcast(offsets), "bucket")
     runs = runs.select("min_id", X, (F.col("running") + F.col("offset")).alias("cluster"))
     names = runs.groupBy("cluster").agg(F.min("min_id").alias("cluster_id"))
-    return runs.join(names, "cluster").select(F.col("min_id").alias(id_col), F.col(X).alias(x_col), "cluster_id")
+    return each.join(runs.join(names, "cluster").select(X, "cluster_id"), X)
+
+
+def single_linkage_merges(points: DataFrame, id_col: str, x_col: str, merges: int = 100) -> DataFrame:
+    """Single linkage after exactly ``min(merges, n - 1)`` merges: ``(id, x, cluster_id)``.
+
+    The closed gaps are the first in (width, left x, left id) order: those between equal values,
+    then the narrowest between different ones.  Which is the last is found from the counts of
+    distinct values.
+    """
+    each = points.select(F.col(x_col).cast("double").alias(X), F.col(id_col).cast("string").alias("id"))
+    values = range_buckets(distinct_values(points, id_col, x_col))
+    # One row per range partition.
+    counts = values.groupBy("bucket").agg(F.sum(F.col("n") - 1).alias("copies"), F.count("*").alias("values")).collect()
+    copies = {r["bucket"]: r["copies"] for r in counts}
+    beyond = merges - sum(copies.values())
+    if merges <= 0:
+        labelled = each.withColumn("cluster_id", F.col("id"))
+    elif beyond < 0:
+        labelled = _merge_copies(each, values, copies, merges)
+    else:
+        labelled = _merge_values(each, values, min(beyond, sum(r["values"] for r in counts) - 1))
+    return labelled.select(F.col("id").alias(id_col), F.col(X).alias(x_col), "cluster_id")
 
 
 def pairwise_distances(points: DataFrame, id_col: str, x_col: str, max_distance: float) -> DataFrame:
     """Ordered pairs of distinct points whose values differ by at most ``max_distance``.
 
-    A theta join becomes an equi-join on grid cells of width ``max_distance``:
-    each point meets the points of its own and the two neighbouring cells.
+    Distinct values are paired first, by an equi-join on grid cells of width ``max_distance``:
+    each value meets those of its own and the two neighbouring cells.  Only points whose value
+    has a partner are then paired, in blocks, so that a value of very many points is spread
+    over many tasks.
     """
     if max_distance <= 0:
         raise ValueError("max_distance must be positive")
-    base = points.select(F.col(id_col).alias("id"), F.col(x_col).cast("double").alias("x")).withColumn(
-        "cell", F.floor(F.col("x") / F.lit(max_distance))
-    )
-    left = base.select(
-        F.col("id").alias("left_id"),
-        F.col("x").alias("lx"),
-        F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1)).alias("cell"),
-    )
-    right = base.select(F.col("id").alias("right_id"), F.col("x").alias("rx"), "cell")
-    dist = F.abs(F.col("lx") - F.col("rx"))
-    return (
-        left.join(right, "cell")
-        .where((F.col("left_id") != F.col("right_id")) & (dist <= F.lit(max_distance)))
-        .select("left_id", "right_id", dist.alias("distance"))
-    )
+    base = points.select(F.col(id_col).alias("id"), F.col(x_col).cast("double").alias("x"))
+    values = base.groupBy("x").agg(F.count("*").alias("n")).select("*", F.floor(F.col("x") / F.lit(max_distance)).alias("cell"))
+    left = values.select(F.col("x").alias("lx"), F.col("n").alias("ln"), F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1)).alias("cell"))
+    right = values.select(F.col("x").alias("rx"), F.col("n").alias("rn"), "cell")
+    distance = F.abs(F.col("lx") - F.col("rx"))
+    near = left.join(right, "cell").where((distance <= max_distance) & ((F.col("lx") != F.col("rx")) | (F.col("ln") > 1)))
+    near = materialize(near.select("lx", "rx", *(F.ceil(F.col(n) / PAIR_BLOCK).alias(n) for n in ("ln", "rn"))))
+
+    def in_blocks(side: str, other: str) -> DataFrame:
+        """Points of one side with their own block and every block of the other side."""
+        met = base.join(near, F.col("x") == F.col(f"{side}x"))
+        own = F.pmod(F.xxhash64("id"), f"{side}n").alias(f"{side}block")
+        return met.select(F.col("id").alias(f"{side}_id"), "lx", "rx", own, F.explode(F.sequence(F.lit(0), F.col(f"{other}n") - 1)).alias(f"{other}block"))
+
+    pairs = in_blocks("l", "r").join(in_blocks("r", "l"), ["lx", "rx", "lblock", "rblock"]).where("l_id <> r_id")
+    return pairs.select(F.col("l_id").alias("left_id"), F.col("r_id").alias("right_id"), distance.alias("distance"))
 
 
 def closest_pair(points: DataFrame, id_col: str, x_col: str) -> DataFrame:

@@ -111,13 +111,31 @@ def naive(values, k=None, merges=None):
     return sorted(sorted(g) for g in groups)
 
 
-def test_matches_naive_on_random_inputs(spark):
+@pytest.mark.parametrize("at_once", [0, 10_000])
+def test_matches_naive_on_random_inputs(spark, monkeypatch, at_once):
+    monkeypatch.setattr(lk, "TAKEN_AT_ONCE", at_once)
     rng = random.Random(11)
     for trial in range(4):
         values = [float(rng.randint(0, 30)) for _ in range(25)]
         df = frame(spark, values)
         assert clusters(lk.single_linkage_k(df, "id", "x", 4)) == naive(values, k=4)
-        assert clusters(lk.single_linkage_merges(df, "id", "x", 12 + trial)) == naive(values, merges=12 + trial)
+        for merges in (3 + trial, 12 + trial):
+            assert clusters(lk.single_linkage_merges(df, "id", "x", merges)) == naive(values, merges=merges)
+
+
+def test_sweep_equals_single_runs(spark):
+    values = [1.0, 1.0, 1.0, 4.0, 4.0, 9.0]
+    swept = lk.single_linkage_k_sweep(frame(spark, values), "id", "x", range(1, 6))
+    for k in range(1, 6):
+        assert clusters(swept.where(f"k = {k}")) == naive(values, k=k)
+
+
+def test_pairs_of_a_value_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(lk, "PAIR_BLOCK", 4)
+    values = [5.0] * 15 + [5.5] * 6 + [5.9, 7.0, 7.0]
+    found = [tuple(r) for r in lk.pairwise_distances(frame(spark, values), "id", "x", 0.5).collect()]
+    near = {(str(i), str(j), abs(a - b)) for i, a in enumerate(values) for j, b in enumerate(values) if i != j and abs(a - b) <= 0.5}
+    assert len(found) == len(near) and set(found) == near
 
 
 def test_gaps_across_buckets(spark):
