@@ -23,6 +23,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessitura.session import materialize
+
 RULES = ("first_member", "intersect_all")
 
 
@@ -164,12 +166,20 @@ def term_kmeans(
     return TermKMeansResult([sorted(c) for c in seeds], used, centroids, sizes, max_iter)
 
 
-def commonality_edges(similar: DataFrame, term_sets: DataFrame) -> DataFrame:
+def numbered_term_sets(terms: DataFrame) -> DataFrame:
+    """``(artist_id, terms)`` with each artist's distinct tags as numbers, 8 bytes each however long the tag."""
+    pairs = terms.where(F.col("term").isNotNull()).select("artist_id", "term").distinct()
+    # Stored, so that a lost executor can't number the tags anew.
+    dictionary = materialize(pairs.select("term").distinct().withColumn("number", F.monotonically_increasing_id()))
+    return pairs.join(dictionary, "term").groupBy("artist_id").agg(F.collect_list("number").alias("terms"))
+
+
+def commonality_edges(similar: DataFrame, terms: DataFrame) -> DataFrame:
     """Undirected similar-artist pairs (no self-loops), weighted by shared distinct tags.
 
     Pairs are de-duplicated before the joins; an artist without tags counts as
-    the empty set.  Edges crowd onto popular targets, which adaptive execution
-    splits when it detects the skewed join partitions.
+    the empty set.  Tags travel as numbers.  Edges crowd onto popular targets, which
+    adaptive execution splits when it detects the skewed join partitions.
     """
     pairs = (
         similar.where(F.col("artist_id") != F.col("similar_artist_id"))
@@ -179,19 +189,14 @@ def commonality_edges(similar: DataFrame, term_sets: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    a = term_sets.select(F.col("artist_id").alias("artist_a"), F.col("terms").alias("terms_a"))
-    b = term_sets.select(F.col("artist_id").alias("artist_b"), F.col("terms").alias("terms_b"))
-    empty = F.array().cast("array<string>")
+    sets = numbered_term_sets(terms)
+    a = sets.select(F.col("artist_id").alias("artist_a"), F.col("terms").alias("terms_a"))
+    b = sets.select(F.col("artist_id").alias("artist_b"), F.col("terms").alias("terms_b"))
+    shared = F.size(F.array_intersect("terms_a", "terms_b"))
     return (
         pairs.join(a, "artist_a", "left")
         .join(b, "artist_b", "left")
-        .select(
-            "artist_a",
-            "artist_b",
-            F.size(F.array_intersect(F.coalesce("terms_a", empty), F.coalesce("terms_b", empty)))
-            .cast("int")
-            .alias("weight"),
-        )
+        .select("artist_a", "artist_b", F.when(F.col("terms_a").isNull() | F.col("terms_b").isNull(), 0).otherwise(shared).alias("weight"))
     )
 
 

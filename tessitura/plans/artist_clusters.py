@@ -193,7 +193,7 @@ def export_term_centroids(spark: SparkSession, base_dir: str, out_dir: str | Non
 
 def commonality_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     """Undirected similar-artist graph weighted by shared tags."""
-    return ts.commonality_edges(tables.similar_artists(spark, base_dir), artist_term_sets(spark, base_dir))
+    return ts.commonality_edges(tables.similar_artists(spark, base_dir), tables.artist_terms(spark, base_dir))
 
 
 def commonality_graph_clusters(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,9 @@ are read one committed attempt per epoch, so a replayed batch never counts twice
 Derived state is maintained the same way:
 
 * per-artist track counts and familiarity sums change by (+new, -previous)
-  for each track whose current version a batch replaces;
+  for each track whose current version a batch replaces.  What the stored table
+  says about a track is looked up in hash buckets of it, so that a batch reads
+  only the buckets of its own tracks;
 * new tracks (absent from the stored table) are scored into tiers with
   centroids learned once before the stream starts.
 """
@@ -23,18 +25,17 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessitura.operators.catalogue import clean_columns, clean_songs, newest_versions
 from tessitura.sources import deliveries as dl
 from tessitura.sources.tables import DELIVERY_SCHEMA, SONG_COLUMN_NAMES
-from tessitura.streaming.epochs import read_epochs, write_epoch, write_merged
+from tessitura.streaming.epochs import committed_paths, read_epochs, write_epoch, write_merged
 
 VERSIONS, QUARANTINE, ARTIST_DELTAS, SCORES = "versions", "quarantine", "artist_deltas", "scores"
-#: Exact sums: what a replaced version takes away is what it once added.
-FAMILIARITY = T.DecimalType(38, 20)
+TRACKS = "stored_tracks"
 SONG_VALUES = [c for c in SONG_COLUMN_NAMES if c != "track_id"]
 
 
@@ -63,6 +64,20 @@ def stored_versions(songs: DataFrame) -> DataFrame:
     return clean_columns(songs).select("track_id", dl.stored_version_order().alias("version"), *SONG_VALUES)
 
 
+def exact_parts(value: Column) -> list[Column]:
+    """A float as ``units * 2**scale`` with whole units, exactly.
+
+    Sums of units are exact at any magnitude, so what a replaced version takes away is
+    what it once added.
+    """
+    scale = F.when(value == 0, 0).otherwise(F.floor(F.log2(F.abs(value.cast("double")))) - 25).cast("int")
+    return [scale.alias("scale"), (value.cast("double") * F.pow(F.lit(2.0), -scale)).cast("long").alias("d_units")]
+
+
+def sum_deltas(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("artist_id", "scale").agg(F.sum("d_tracks").alias("d_tracks"), F.sum("d_units").alias("d_units"))
+
+
 @dataclass
 class CatalogueStream:
     """State of one streaming catalogue: the stored song table and a state folder."""
@@ -72,6 +87,23 @@ class CatalogueStream:
     state_root: str
     tier_model: object | None = None  # fitted tier model for scoring new tracks
     merge_every: int = 100  # batches after which recorded versions are merged into one folder
+    buckets: int = 32  # of the stored tracks; more for larger tables or smaller batches
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64("track_id"), F.lit(self.buckets)).cast("int").alias("bucket")
+
+    def stored_tracks(self, batch: DataFrame) -> DataFrame:
+        """``(track_id, artist_id, artist_familiarity)`` from the stored buckets that ``batch`` has tracks of.
+
+        The buckets are written once for a state folder.
+        """
+        if not committed_paths(self.spark, self.state_root, TRACKS):
+            tracks = clean_songs(self.songs).select("track_id", "artist_id", "artist_familiarity", self.bucket())
+            write_epoch(tracks.repartition("bucket"), self.state_root, TRACKS, 0, partition_by=["bucket"])
+        touched = [r["bucket"] for r in batch.select(self.bucket()).distinct().collect()]  # at most ``buckets`` rows
+        path = committed_paths(self.spark, self.state_root, TRACKS)[0]
+        schema = "track_id string, artist_id string, artist_familiarity float, bucket int"
+        return self.spark.read.schema(schema).parquet(path).where(F.col("bucket").isin(touched)).drop("bucket")
 
     def _version_schema(self) -> T.StructType:
         return batch_versions(self.spark.createDataFrame([], DELIVERY_SCHEMA)).schema
@@ -79,14 +111,9 @@ class CatalogueStream:
     def recorded_versions(self, before: int | None = None) -> DataFrame:
         return read_epochs(self.spark, self.state_root, VERSIONS, self._version_schema(), before)
 
-    def current(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The catalogue with every committed batch (below ``before``) applied, with version keys.
-
-        ``only`` limits it to the tracks in a table of ids, before anything is aggregated.
-        """
-        both = stored_versions(self.songs).unionByName(self.recorded_versions(before))
-        if only is not None:
-            both = both.join(only, "track_id", "left_semi")
+    def current(self) -> DataFrame:
+        """The catalogue with every committed batch applied, with version keys."""
+        both = stored_versions(self.songs).unionByName(self.recorded_versions())
         return newest_versions(both.withColumn("_v", F.col("version")), ["track_id"], ["_v", *SONG_VALUES]).withColumnRenamed(
             "_v", "version"
         )
@@ -116,28 +143,27 @@ class CatalogueStream:
 
         # Each output below reads the parsed batch again.
         fresh = batch_versions(batch).persist()
-        previous = self.current(before=epoch, only=fresh.select("track_id"))
-        p = previous.select(
-            "track_id",
-            F.col("version").alias("p_version"),
-            F.col("artist_id").alias("p_artist"),
-            F.col("artist_familiarity").cast(FAMILIARITY).alias("p_fam"),
+        stored = self.stored_tracks(fresh)
+        artist = ["artist_id", "artist_familiarity"]
+        known = stored.withColumn("version", dl.stored_version_order()).unionByName(
+            self.recorded_versions(epoch).select("track_id", *artist, "version")
+        )
+        known = known.join(fresh.select("track_id"), "track_id", "left_semi").withColumn("p_version", F.col("version"))
+        previous = newest_versions(known, ["track_id"], ["p_version", *artist]).withColumnsRenamed(
+            {"artist_id": "p_artist", "artist_familiarity": "p_fam"}
         )
-        changed = fresh.join(p, "track_id", "left").where(
+        changed = fresh.join(previous, "track_id", "left").where(
             F.col("p_version").isNull() | (F.col("version") > F.col("p_version"))
         )
-        plus = changed.select("artist_id", F.lit(1).alias("d_tracks"), F.col("artist_familiarity").cast(FAMILIARITY).alias("d_fam"))
+        plus = changed.select("artist_id", F.lit(1).alias("d_tracks"), *exact_parts(F.col("artist_familiarity")))
         minus = changed.where(F.col("p_version").isNotNull()).select(
-            F.col("p_artist").alias("artist_id"), F.lit(-1).alias("d_tracks"), (-F.col("p_fam")).alias("d_fam")
-        )
-        deltas = plus.unionByName(minus).groupBy("artist_id").agg(
-            F.sum("d_tracks").cast("long").alias("d_tracks"), F.sum("d_fam").cast(FAMILIARITY).alias("d_fam")
+            F.col("p_artist").alias("artist_id"), F.lit(-1).alias("d_tracks"), *exact_parts(F.col("p_fam"))
         )
+        deltas = sum_deltas(plus.unionByName(minus.withColumn("d_units", -F.col("d_units"))))
         write_epoch(deltas, self.state_root, ARTIST_DELTAS, epoch)
 
         if self.tier_model is not None:
-            stored_ids = self.songs.select("track_id")
-            new_tracks = changed.join(stored_ids, "track_id", "left_anti").select(
+            new_tracks = changed.join(stored.select("track_id"), "track_id", "left_anti").select(
                 "track_id", "version", *[F.col(j.measure).cast("double").alias(j.measure) for j in self.tier_model.jobs]
             )
             write_epoch(score_columns(self.tier_model, new_tracks), self.state_root, SCORES, epoch)
@@ -148,20 +174,14 @@ class CatalogueStream:
 
     # -- derived tables --------------------------------------------------
     def artist_song_counts(self) -> DataFrame:
-        base = (
-            clean_songs(self.songs)
-            .groupBy("artist_id")
-            .agg(F.count(F.lit(1)).alias("d_tracks"), F.sum(F.col("artist_familiarity").cast(FAMILIARITY)).cast(FAMILIARITY).alias("d_fam"))
-        )
-        schema = T.StructType(
-            [T.StructField("artist_id", T.StringType()), T.StructField("d_tracks", T.LongType()), T.StructField("d_fam", FAMILIARITY)]
-        )
-        deltas = read_epochs(self.spark, self.state_root, ARTIST_DELTAS, schema)
-        total = base.unionByName(deltas).groupBy("artist_id").agg(
-            F.sum("d_tracks").alias("n_tracks"), F.sum("d_fam").alias("sum_fam")
+        base = clean_songs(self.songs).select("artist_id", F.lit(1).alias("d_tracks"), *exact_parts(F.col("artist_familiarity")))
+        deltas = read_epochs(self.spark, self.state_root, ARTIST_DELTAS, sum_deltas(base).schema)
+        # Sums of equal scale are exact; only the last step over the few scales of an artist rounds.
+        total = sum_deltas(base.unionByName(deltas)).groupBy("artist_id").agg(
+            F.sum("d_tracks").alias("n_tracks"), F.sum(F.col("d_units") * F.pow(F.lit(2.0), "scale")).alias("sum_fam")
         )
         return total.where(F.col("n_tracks") > 0).select(
-            "artist_id", F.col("n_tracks").cast("long"), (F.col("sum_fam").cast("double") / F.col("n_tracks")).alias("mean_familiarity")
+            "artist_id", "n_tracks", (F.col("sum_fam") / F.col("n_tracks")).alias("mean_familiarity")
         )
 
     def scored_new_tracks(self) -> DataFrame:

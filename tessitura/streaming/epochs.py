@@ -12,6 +12,7 @@ overwritten or deleted: a replay of an old epoch still finds the epochs before i
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,8 +24,8 @@ def epoch_path(root: str, name: str, epoch: int) -> str:
     return f"{root.rstrip('/')}/{name}/epoch={epoch:012d}"
 
 
-def write_epoch(df: DataFrame, root: str, name: str, epoch: int) -> None:
-    df.write.mode("errorifexists").parquet(f"{epoch_path(root, name, epoch)}/attempt={uuid.uuid4().hex}")
+def write_epoch(df: DataFrame, root: str, name: str, epoch: int, partition_by: Sequence[str] = ()) -> None:
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{epoch_path(root, name, epoch)}/attempt={uuid.uuid4().hex}")
 
 
 def write_merged(df: DataFrame, root: str, name: str, before: int) -> None:

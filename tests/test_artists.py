@@ -111,7 +111,7 @@ def test_term_kmeans_matches_a_python_loop(spark):
 def test_commonality_edges(spark):
     sets = dict(SETS, E=["funk", "pop", "soul"])
     edges = spark.createDataFrame([("A", "B"), ("B", "A"), ("A", "A"), ("E", "A")], "artist_id string, similar_artist_id string")
-    out = {(r["artist_a"], r["artist_b"]): r["weight"] for r in ts.commonality_edges(edges, ts.artist_term_sets(term_frame(spark, sets))).collect()}
+    out = {(r["artist_a"], r["artist_b"]): r["weight"] for r in ts.commonality_edges(edges, term_frame(spark, sets)).collect()}
     assert out == {("A", "B"): 0, ("A", "E"): 2}
 
 
@@ -132,3 +132,12 @@ def test_centroids_without_long_words_count_in_the_mean(spark):
         [(0, ["rock"]), (1, ["jazz"]), (2, ["uk"]), (3, [])], "cluster_id int, terms array<string>"
     )
     assert [r["excess"] for r in ts.distinctive_words(cents).collect()] == pytest.approx([2 / 3, 2 / 3])
+
+
+def test_edges_carry_tags_as_numbers(spark):
+    terms = spark.createDataFrame([("a", "rock"), ("a", "pop"), ("a", "pop"), ("b", "pop"), ("b", None), ("c", None)], "artist_id string, term string")
+    similar = spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "a"), ("b", "b")], "artist_id string, similar_artist_id string")
+    sets = ts.numbered_term_sets(terms)
+    assert sets.schema["terms"].dataType.elementType.simpleString() == "bigint"
+    assert {r["artist_id"]: len(r["terms"]) for r in sets.collect()} == {"a": 2, "b": 1}
+    assert {tuple(r) for r in ts.commonality_edges(similar, terms).collect()} == {("a", "b", 1), ("a", "c", 0)}

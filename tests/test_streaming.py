@@ -13,7 +13,7 @@ from tessitura.plans.ingest import new_delivered_tracks, tier_model_columns
 from tessitura.plans.song_tiers import TIER_JOBS, fit_tier_models
 from tessitura.sources import tables
 from tessitura.sources.tables import SONG_COLUMN_NAMES
-from tessitura.streaming.catalogue import VERSIONS, CatalogueStream, delivery_stream, run_stream
+from tessitura.streaming.catalogue import TRACKS, VERSIONS, CatalogueStream, delivery_stream, run_stream
 from tessitura.streaming.epochs import committed_paths
 
 
@@ -79,3 +79,38 @@ def test_stream_equals_batch_with_restart_and_replay(spark, small_dir, scratch):
     scored = tier_model_columns(model, fresh)
     cols = ["track_id", "loudness_tier", "length_tier", "tempo_tier", "hotness_tier"]
     assert same_rows(state.scored_new_tracks(), scored, cols)
+
+
+def test_batches_read_only_the_buckets_of_their_tracks(spark, small_dir, scratch):
+    songs = tables.songs(spark, small_dir)
+    state = CatalogueStream(spark, songs, os.path.join(scratch, "state"), buckets=16)
+    one = songs.select("track_id").limit(1)
+    state.stored_tracks(one)
+    bucket = one.select(state.bucket()).first()["bucket"]
+    # Make every other bucket unreadable, on purpose: a batch must not open them.
+    for folder, _, files in os.walk(committed_paths(spark, state.state_root, TRACKS)[0].removeprefix("file:")):
+        for file in files:
+            if "bucket=" in folder and not folder.endswith(f"bucket={bucket}") and file.endswith(".parquet"):
+                with open(os.path.join(folder, file), "wb") as out:
+                    out.write(b"not a table")
+    assert state.stored_tracks(one).join(one, "track_id").count() == 1
+
+
+def test_any_finite_familiarity_streams(spark, small_dir, scratch):
+    """A line changed to hold an extreme number, made up for the test, is merged as in a batch."""
+    lines = tables.song_deliveries(spark, small_dir).where("file_name like 'song_info%'")
+    field = [n for n in SONG_COLUMN_NAMES].index("artist_familiarity")
+    parts = F.split("line", ";", -1)
+    changed = F.concat_ws(";", F.slice(parts, 1, field), F.lit("1e30"), F.slice(parts, field + 2, 100))
+    extreme = lines.withColumn("line", F.when((F.size(parts) == 27) & (F.col("line_no") == 3), changed).otherwise(F.col("line")))
+    songs = tables.songs(spark, small_dir)
+    state = CatalogueStream(spark, songs, os.path.join(scratch, "state"))
+    for epoch in range(3):
+        state.process_batch(extreme.where(F.col("batch_id") % 3 == epoch), epoch)
+    batch = cat.upsert_songs(songs, extreme)
+    assert batch.agg(F.max("artist_familiarity")).first()[0] > 9e29
+    assert same_rows(state.catalogue(), batch, SONG_COLUMN_NAMES)
+    want = {r[0]: (r[1], r[2]) for r in batch.groupBy("artist_id").agg(F.count("*"), F.avg(F.col("artist_familiarity").cast("double"))).collect()}
+    got = {r[0]: (r[1], r[2]) for r in state.artist_song_counts().collect()}
+    assert got.keys() == want.keys()
+    assert all(got[a][0] == want[a][0] and abs(got[a][1] - want[a][1]) <= 1e-9 * max(1, abs(want[a][1])) for a in want)
