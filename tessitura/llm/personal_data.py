@@ -21,8 +21,11 @@ MIN_CONFIDENCE = 0.9
 MIN_VARIETY = 5
 #: Passes in which contexts and identifiers rate each other.
 PASSES = 3
-#: Characters on each side of an identifier from which its contexts are taken.
+#: Characters on each side of an identifier from which its contexts are taken.  Longer words count by
+#: their part in there.
 CONTEXT_CHARS = 60
+#: Matches of one text that are gone through at a time: appending to a list copies it.
+BLOCK = 256
 
 #: Stands at both ends of a match while a text is cut up; its own occurrences are swapped for OTHER.
 MARK, OTHER = "\ue000", "\ue001"
@@ -66,17 +69,32 @@ KINDS: list[tuple[str, str | None, str, Callable[[Column], Column]]] = [
     ("card", None, r"[0-9](?:[\x20-]?[0-9])++", _is_card),
     ("phone", "+", r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: F.length(_digits(v)).between(8, 15)),
 ]
-#: Runs of identifier characters that hold a digit or an @ sign.
-SLOT = r"(?<![A-Za-z0-9@._%+-])[A-Za-z._%+-]*+[0-9@](?:[A-Za-z0-9@._%+-]*[A-Za-z0-9])?"
+#: Runs of identifier characters that hold a digit or an @ sign, with what is joined to them by other marks.
+SLOT = (
+    rf"(?<![A-Za-z0-9@._%+\-{OTHER}])[A-Za-z._%+-]*+[0-9@]"
+    r"""(?:[\x21-\x7E&&[^,;|<>"]]*[A-Za-z0-9])?"""
+)
 
 
-def _spans(text: Column, kind: str | None, needs: str | None, pattern: str, valid: Callable[[Column], Column]) -> Column:
-    """Valid matches of ``pattern`` in order, as SPAN structs with code-point offsets."""
-    marked = F.regexp_replace(text, pattern, f"{MARK}$0{MARK}")
-    if needs:
-        marked = F.when(F.contains(text, F.lit(needs)), marked).otherwise(F.lit(""))
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(items: Column, step: int, use: Callable[[Column], Column]) -> Column:
+    """``use(i)`` for each block of ``step`` items, by number."""
+    return F.transform(F.sequence(F.lit(0), F.floor(F.greatest(F.size(items) - 1, F.lit(0)) / step).cast("int")), use)
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    """``text`` in pieces: what lies between matches of ``pattern`` at even places, the matches at odd ones."""
+    return F.split(F.regexp_replace(text, pattern, f"{MARK}$0{MARK}"), MARK)
+
+
+def _block_spans(pieces: Column, start: Column, kind: str | None, valid: Callable[[Column], Column]) -> Column:
+    """Valid matches among ``pieces``, the first of which begins at ``start``."""
     empty = F.struct(
-        F.lit(0).alias("at"), F.lit(None).cast("string").alias("value"), F.lit(True).alias("is_text"),
+        start.alias("at"), F.lit(None).cast("string").alias("value"), F.lit(True).alias("is_text"),
         F.lit("").alias("before"), F.array().cast(f"array<{SPAN}>").alias("found"),
     )
 
@@ -98,20 +116,61 @@ def _spans(text: Column, kind: str | None, needs: str | None, pattern: str, vali
             F.when(is_found, F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"),
         )
 
-    return F.aggregate(F.split(marked, MARK), empty, step, lambda state: state["found"])
+    return F.aggregate(pieces, empty, step, lambda state: state["found"])
+
+
+def _spans(text: Column, kind: str | None, needs: str | None, pattern: str, valid: Callable[[Column], Column]) -> Column:
+    """Valid matches of ``pattern`` in order, as SPAN structs with code-point offsets.
+
+    Block lengths are added up first, so that each block finds its offsets by itself and the
+    time grows with the length of the text.
+    """
+    step = 2 * BLOCK
+
+    def spans(pieces: Column) -> Column:
+        lengths = _blocks(pieces, step, lambda i: F.length(F.array_join(F.slice(pieces, i * step + 1, F.lit(step)), "")))
+        none = F.array(F.lit(0))
+        starts = F.aggregate(lengths, none, lambda all_, n: F.concat(all_, F.array(F.element_at(all_, -1) + n)))
+        # The text after its last match belongs to a block too.
+        return _let(
+            starts,
+            lambda at: F.flatten(
+                _blocks(pieces, step, lambda i: _block_spans(F.slice(pieces, i * step + 1, F.lit(step + 1)), F.get(at, i), kind, valid))
+            ),
+        )
+
+    found = _let(_matches(text, pattern), spans)
+    return F.when(F.contains(text, F.lit(needs)), found).otherwise(F.array().cast(f"array<{SPAN}>")) if needs else found
+
+
+def _readable(text: Column) -> Column:
+    return F.translate(F.coalesce(text, F.lit("")), MARK, OTHER)
 
 
 def fixed_format_spans(text: Column) -> Column:
     """Emails, IP addresses, card numbers and phone numbers in ``text``, by kind and position."""
-    text = F.translate(F.coalesce(text, F.lit("")), MARK, OTHER)
-    return F.concat(*(_spans(text, *kind) for kind in KINDS))
+    return F.concat(*(_spans(_readable(text), *kind) for kind in KINDS))
+
+
+def _blank_out(name: str, pattern: str, valid: Callable[[Column], Column], known: Column) -> Callable[[Column], Column]:
+    """Puts OTHER in place of every character of one kind's matches, if ``known`` has any."""
+
+    def blank(piece: Column, i: Column) -> Column:
+        return F.when((i % 2 == 1) & valid(piece), F.repeat(F.lit(OTHER), F.length(piece))).otherwise(piece)
+
+    def use(text: Column) -> Column:
+        blanked = F.array_join(F.transform(_matches(text, pattern), blank), "")
+        return F.when(F.exists(known, lambda span: span["kind"] == name), blanked).otherwise(text)
+
+    return use
 
 
 def _other_slots(text: Column, known: Column) -> Column:
-    """Identifier-like character runs that touch none of the ``known`` spans."""
-    text = F.translate(F.coalesce(text, F.lit("")), MARK, OTHER)
-    slots = _spans(text, None, None, SLOT, lambda v: F.length(v) >= 4)
-    return F.filter(slots, lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+    """Identifier-like character runs outside the ``known`` spans, which are blanked out first."""
+    text = _readable(text)
+    for kind, _, pattern, valid in KINDS:
+        text = _let(text, _blank_out(kind, pattern, valid, known))
+    return _spans(text, None, None, SLOT, lambda v: F.length(v) >= 4)
 
 
 def _contexts() -> Column:
@@ -180,8 +239,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     One row for each row of ``docs``.  ``text_key`` is a hash of the text, so that rows which
     share an id but not the text keep their own spans.  Null and empty texts have no spans.
-    Added spans have the kind of the identifiers their context was learned from, and never
-    touch spans of fixed formats.
+    Added spans have the kind of the identifiers their context was learned from, and lie
+    outside spans of fixed formats.
     """
     text = F.col(text_col)
     found = materialize(
@@ -212,36 +271,53 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by its kind, as in ``<EMAIL>``; overlapping spans become one."""
-    zero = F.array().cast(f"array<{SPAN}>")
-
-    def join(done: Column, span: Column) -> Column:
-        last = F.element_at(done, -1)
-        longer = last.withField("end", F.greatest(last["end"], span["end"]))
-        touches = (F.size(done) > 0) & (span["start"] < F.get(done, F.size(done) - 1)["end"])
-        return F.when(touches, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(
-            F.concat(done, F.array(span))
-        )
+    """``text`` with each span replaced by its kind, as in ``<EMAIL>``; overlapping spans become one.
 
-    by_start = F.array_sort(spans, lambda a, b: a["start"] - b["start"])
-    merged = F.aggregate(by_start, zero, join)
+    A block of spans works on its own stretch of the text, up to the furthest end so far.
+    """
 
-    def piece(span: Column, i: Column) -> Column:
-        begin = F.when(i > 0, F.get(merged, i - 1)["end"]).otherwise(0)
-        return F.concat(text.substr(begin + 1, span["start"] - begin), F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+    def redacted(ordered: Column) -> Column:
+        ends = _blocks(ordered, BLOCK, lambda i: F.array_max(F.transform(F.slice(ordered, i * BLOCK + 1, F.lit(BLOCK)), lambda s: s["end"])))
+        reach = F.aggregate(
+            ends, F.array(F.lit(0)), lambda all_, end: F.concat(all_, F.array(F.greatest(F.element_at(all_, -1), end)))
+        )
+        return _let(reach, lambda at: F.array_join(F.flatten(_blocks(ordered, BLOCK, lambda i: stretch(ordered, at, i))), ""))
+
+    def stretch(ordered: Column, reach: Column, i: Column) -> Column:
+        start, end = F.get(reach, i), F.get(reach, i + 1)
+        last = i + 2 == F.size(reach)
+        own = text.substr(start + 1, F.when(last, F.length(text)).otherwise(end - start))
+        return _let(own, lambda part: pieces(F.slice(ordered, i * BLOCK + 1, F.lit(BLOCK)), part, start))
+
+    def pieces(block: Column, part: Column, start: Column) -> Column:
+        def step(state: Column, span: Column) -> Column:
+            at = state["at"]
+            label = F.concat(part.substr(at - start + 1, span["start"] - at), F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+            return F.struct(
+                F.greatest(at, span["end"]).alias("at"),
+                F.when((span["start"] >= at) & (span["end"] > at), F.concat(state["out"], F.array(label))).otherwise(state["out"]).alias("out"),
+            )
 
-    rest = text.substr(F.element_at(merged, -1)["end"] + 1, F.length(text))
-    return F.when(F.size(spans) > 0, F.concat(F.array_join(F.transform(merged, piece), ""), rest)).otherwise(text)
+        begin = F.struct(start.alias("at"), F.array().cast("array<string>").alias("out"))
+        return F.aggregate(
+            block, begin, step, lambda s: F.concat(s["out"], F.array(part.substr(s["at"] - start + 1, F.length(part))))
+        )
+
+    by_start = F.array_sort(spans, lambda a, b: a["start"] - b["start"])
+    return F.when(F.size(spans) > 0, _let(by_start, redacted)).otherwise(text)
 
 
 def redact_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with every found identifier replaced by its kind; other columns and rows stay."""
     found = find_personal_data(docs, id_col, text_col)
     spans = (
-        found.select(F.col(id_col).alias("_id"), F.col("text_key").alias("_key"), F.concat("base", "learned").alias("_spans"))
-        .filter(F.size("_spans") > 0)
-        .dropDuplicates(["_id", "_key"])
+        found.select(F.col(id_col).alias("id"), "text_key", F.concat("base", "learned").alias("spans"))
+        .filter(F.size("spans") > 0)
+        .dropDuplicates(["id", "text_key"])
     )
-    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_key"))
-    joined = docs.join(spans, same, "left").withColumn("_spans", F.coalesce("_spans", F.array().cast(f"array<{SPAN}>")))
-    return joined.withColumn(text_col, redact(F.col(text_col), F.col("_spans"))).select(*docs.columns)
+    # Documents travel as one column, so that their names can't clash with those of the spans.
+    whole = docs.select(F.struct(*docs.columns).alias("doc"))
+    same = F.col(f"doc.{id_col}").eqNullSafe(F.col("id")) & (F.xxhash64(f"doc.{text_col}") == F.col("text_key"))
+    joined = whole.join(spans, same, "left").withColumn("spans", F.coalesce("spans", F.array().cast(f"array<{SPAN}>")))
+    clean = redact(F.col(f"doc.{text_col}"), F.col("spans"))
+    return joined.select(*((clean if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns))

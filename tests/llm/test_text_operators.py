@@ -158,12 +158,54 @@ def test_fixed_formats_at_odd_places(spark):
     }
 
 
+def slow_spans(text: str) -> list[tuple]:
+    """The fixed formats, one kind after another."""
+
+    def luhn(digits: str) -> bool:
+        twice = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(n - 9 if n > 9 else n for n in twice) % 10 == 0
+
+    def digits(value: str) -> str:
+        return re.sub("[^0-9]", "", value)
+
+    kinds = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", lambda v: True),
+        ("ip", r"[0-9]+(?:\.[0-9]+){3}", lambda v: all(int(n) <= 255 for n in v.split("."))),
+        ("card", r"[0-9](?:[ -]?[0-9])+", lambda v: 16 <= len(digits(v)) <= 19 and luhn(digits(v))),
+        ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 8 <= len(digits(v)) <= 15),
+    ]
+    return [(kind, m.start(), m.end()) for kind, p, ok in kinds for m in re.finditer(p, text) if ok(m[0])]
+
+
+@pytest.mark.parametrize("block", [2, 256])
+def test_fixed_formats_in_random_texts(spark, monkeypatch, block):
+    monkeypatch.setattr(personal_data, "BLOCK", block)
+    rng = random.Random(8)
+    bits = ["a.b@c.de", "1.2.3.4", "300.1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1112", "+49 (30) 123456", "+1", "x", "\U0001f600", "@", ".", "12"]
+    texts = ["".join(rng.choice(bits) + rng.choice(["", " ", " ", ", "]) for _ in range(rng.randrange(40))) for _ in range(150)]
+    spans = personal_data.fixed_format_spans(F.col("text"))
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS).select("doc_id", spans.alias("spans"), "text")
+    for row in docs.withColumn("clean", personal_data.redact(F.col("text"), F.col("spans"))).collect():
+        want = slow_spans(row["text"])
+        assert [(s["kind"], s["start"], s["end"]) for s in row["spans"]] == want
+        clean, at = "", 0
+        for kind, start, end in sorted(want, key=lambda s: s[1]):
+            clean += row["text"][at:start] + f"<{kind.upper()}>" if start >= at else ""
+            at = max(at, end)
+        assert row["clean"] == clean + row["text"][at:]
+
+
+def test_extra_columns_stay(spark):
+    docs = spark.createDataFrame([(1, "a@b.cd", 5, "x", "y")], DOCS + ", _id long, id string, spans string")
+    assert [tuple(r) for r in personal_data.redact_documents(docs).collect()] == [(1, "<EMAIL>", 5, "x", "y")]
+
+
 def test_contexts_find_identifiers_in_unknown_formats(spark):
     known = [(i, f"text then write to: user{i}@mail.example today") for i in range(30)]
     docs = [*known, (90, "please write to: user7(at)mail"), (91, "they counted to: 1234 sheep"), (92, None)]
     out = {r["doc_id"]: r["text"] for r in personal_data.redact_documents(spark.createDataFrame(docs, DOCS)).collect()}
     assert out[3] == "text then write to: <EMAIL> today"
-    assert out[90] == "please write to: <EMAIL>(at)mail"
+    assert out[90] == "please write to: <EMAIL>"
     assert out[91] == "they counted to: 1234 sheep" and out[92] is None
 
 
@@ -173,7 +215,7 @@ def test_one_word_is_context_enough(spark):
     after = [(100 + i, f"{'z' * (i + 1)} at user{i}@mail.example (mailbox) too") for i in range(40)]
     docs = [*known, *after, (200, "new tel: 0555/1234 now"), (201, "ask user77 (mailbox) first"), (202, "new 5678 now")]
     out = {r["doc_id"]: r["text"] for r in personal_data.redact_documents(spark.createDataFrame(docs, DOCS)).collect()}
-    assert out[200] == "new tel: <PHONE>/1234 now"
+    assert out[200] == "new tel: <PHONE> now"
     assert out[201] == "ask <EMAIL> (mailbox) first"
     assert out[202] == "new 5678 now"
 
