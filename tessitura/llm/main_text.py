@@ -33,6 +33,12 @@ SKIPPED_NAMES = set(
     "breadcrumbs cookie cookies consent notice comment comments reply replies respond disqus share sharing social "
     "related newsletter subscribe popup modal login search footer masthead complementary contentinfo".split()
 )
+#: Names that mark such a part inside an article too when they are only a piece of a longer name, as in
+#: ``ad-slot``.  Others must stand alone there: ``related-work`` can be a section of the article.
+TELLING_PIECES = set(
+    "ad ads advert adverts advertisement sponsored promo cookie cookies comment comments disqus newsletter subscribe "
+    "share sharing sidebar navbar breadcrumb breadcrumbs popup".split()
+)
 #: Names that, standing alone, never describe a wrapper around the article.
 FIRM_NAMES = set(
     "ad ads advert adverts advertisement sponsored promo comment comments reply replies respond disqus cookie cookies "
@@ -57,7 +63,10 @@ def _is_skipped(tag: str, attributes: str, inside_article: bool) -> bool:
     if tag in ("html", "body", *ROOTS) and "comment" not in attributes.lower():
         return False
     names = " ".join("".join(m) for m in NAMES.findall(attributes)).lower()
-    return bool(names) and not SKIPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    pieces = re.split(r"[^a-z]+", names)
+    if inside_article:
+        return not SKIPPED_NAMES.isdisjoint(names.split()) or not TELLING_PIECES.isdisjoint(pieces)
+    return not SKIPPED_NAMES.isdisjoint(pieces)
 
 
 def _is_firm(tag: str, attributes: str) -> bool:
@@ -83,9 +92,10 @@ class Line:
 
 @dataclass
 class Skipped:
-    """Characters of text in a skipped element, by article number."""
+    """Characters of text in a skipped element, by article number, and the skipped element around it, 0 for none."""
 
     firm: bool
+    around: int
     sizes: Counter[int] = field(default_factory=Counter)
 
 
@@ -98,6 +108,7 @@ def page_lines(html: str, wrappers: set[int]) -> tuple[list[Line], dict[int, Ski
     lines: list[Line] = []
     parts: dict[int, Skipped] = {}
     stack: list[tuple[str, int, int, int]] = []
+    is_open: Counter[str] = Counter()
     line: list[str] = []
     at = linked = articles = 0
     gap = [Line()] * WINDOW_LINES
@@ -110,6 +121,17 @@ def page_lines(html: str, wrappers: set[int]) -> tuple[list[Line], dict[int, Ski
         line.clear()
         linked = 0
 
+    def close(depth: int) -> None:
+        is_open.subtract(entry[0] for entry in stack[depth:])
+        del stack[depth:]
+
+    def ends_before(tag: str) -> bool:
+        """Whether the innermost element ends where a block begins; skipped ones go on around it."""
+        name, skipped, *_ = stack[-1]
+        if name in INLINE:
+            return skipped == (stack[-2][1] if len(stack) > 1 else 0)
+        return name == "p" or name == tag in OPEN_ENDED
+
     for m in [*MARKUP.finditer(html), None]:
         skipped, root, container = stack[-1][1:] if stack else (0, 0, 0)
         text = html[at : m.start() if m else len(html)]
@@ -129,25 +151,30 @@ def page_lines(html: str, wrappers: set[int]) -> tuple[list[Line], dict[int, Ski
         if tag not in INLINE:
             end_line(root, container)
         if m[2]:
-            depth = next((i for i in reversed(range(len(stack))) if stack[i][0] == tag), None)
-            if depth is not None:
-                del stack[depth:]
+            if is_open[tag]:
+                close(next(i for i in reversed(range(len(stack))) if stack[i][0] == tag))
         elif tag not in VOID and not m[4].endswith("/"):
             if tag not in INLINE:
-                while stack and (stack[-1][0] in INLINE or stack[-1][0] == "p" or stack[-1][0] == tag in OPEN_ENDED):
-                    stack.pop()
+                while stack and ends_before(tag):
+                    close(len(stack) - 1)
             skipped, root, container = stack[-1][1:] if stack else (0, 0, 0)
             doubtful = at not in wrappers and _is_skipped(tag, m[4], root > 0)
-            if doubtful and not skipped:
-                skipped, root = at, 0
-                parts[at] = Skipped(_is_firm(tag, m[4]))
-                lines += gap
+            if doubtful:
+                parts[at] = Skipped(_is_firm(tag, m[4]), skipped)
+                if not skipped:
+                    root = 0
+                    lines += gap
+                skipped = at
             if tag in ROOTS and not doubtful and root == 0:
                 articles += 1
                 root = articles
             elif tag not in TEXT_PIECES and root == 0:
                 container = at
             stack.append((tag, skipped, root, container))
+            is_open[tag] += 1
+    for at in sorted(parts, reverse=True):
+        if parts[at].around:
+            parts[parts[at].around].sizes.update(parts[at].sizes)
     return lines, parts
 
 
@@ -163,7 +190,7 @@ def article_lines(html: str) -> list[Line]:
         for line in lines:
             outside[line.root] += len(line.text)
         longest = max((n for root, n in outside.items() if root), default=0)
-        total = outside.total() + sum(part.sizes.total() for part in parts.values())
+        total = outside.total() + sum(part.sizes.total() for part in parts.values() if not part.around)
         found = set()
         for at, part in parts.items():
             article = max((n for root, n in part.sizes.items() if root), default=0)

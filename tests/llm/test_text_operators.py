@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -233,6 +234,32 @@ def test_article_without_its_surroundings():
     assert main_text.extract(page) == "Head & line One two three Short. Last part."
 
 
+@pytest.mark.parametrize(
+    "part, kept",
+    [
+        ('<span class="ad"><div>Buy now</div></span>', ""),
+        ('<a class="share" href="x"><div>Post it</div></a>', ""),
+        ('<div class="related-work"><p>Others found this.</p></div>', "Others found this. "),
+        ('<div class="related"><p>More stories</p></div>', ""),
+        ('<div class="ad-slot">Buy now</div>', ""),
+        ("<p>a <b>b<p>c</b> d", "a b c d "),
+    ],
+)
+def test_parts_inside_an_article(part, kept):
+    assert main_text.extract(f"<article><p>First.</p>{part}<p>Last.</p></article>") == f"First. {kept}Last."
+
+
+def test_badly_nested_pages_take_linear_time():
+    def seconds(n: int) -> float:
+        pages = ["<div>" * n + "</b>" * n + "text", '<div class="sidebar">' * n + "<article>text</article>"]
+        start = time.process_time()
+        assert [main_text.extract(page) for page in pages] == ["text", "text"]
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(16_000) < 8 * seconds(4_000)
+
+
 def test_pages_without_marked_articles():
     prose = "<div>" + "<br>".join(["A long line of running text that tells a story."] * 6) + "</div>"
     menu = "<div><a href=a>Home</a></div><div><a href=b>News</a></div>" + "<div></div>" * 3
