@@ -26,7 +26,8 @@ def slow(points, k):
 
 
 @pytest.mark.parametrize("seed", range(8))
-def test_equals_linking_all_pairs(spark, seed):
+def test_equals_linking_all_pairs(spark, monkeypatch, seed):
+    monkeypatch.setattr("tessitura.operators.linkage_2d.TILE", 512 if seed % 3 else 16)  # several tiles
     rng = random.Random(seed)
     centres = [(rng.random(), rng.random() * 1.15) for _ in range(rng.randrange(1, 6))]
     points = []
@@ -35,11 +36,16 @@ def test_equals_linking_all_pairs(spark, seed):
         points.append((x + rng.gauss(0, 0.03), y + rng.gauss(0, 0.03)) if seed % 2 else (round(rng.random(), 1), 0.0))
     points += points[:5]  # copies
     rows = [(f"{i:04d}", *p) for i, p in enumerate(points)]
-    out = single_linkage_2d(spark.createDataFrame(rows, "id string, x double, y double"), "id", "x", "y").collect()
-    assert {int(r["id"]): int(r["cluster_id"]) for r in out} == dict(enumerate(slow(points, 3)))
+    out = single_linkage_2d(spark.createDataFrame(rows, "id string, x double, y double"), "id", "x", "y", k := 1 + seed % 4).collect()
+    assert {int(r["id"]): int(r["cluster_id"]) for r in out} == dict(enumerate(slow(points, k)))
     assert len(out) == len(points)
 
 
+def test_one_cluster_of_distant_points(spark):
+    df = spark.createDataFrame([("b", 0.0, 0.0), ("a", 5.0, 5.0)], "id string, x double, y double")
+    assert {r["cluster_id"] for r in single_linkage_2d(df, "id", "x", "y", 1).collect()} == {"a"}
+
+
 def test_few_places(spark):
     df = spark.createDataFrame([("b", 0.0, 0.0), ("a", 0.0, 0.0), ("c", 1.0, 0.0)], "id string, x double, y double")
     assert sorted((r["id"], r["cluster_id"]) for r in single_linkage_2d(df, "id", "x", "y").collect()) == [
