@@ -118,6 +118,17 @@ class CatalogueStream:
             "_v", "version"
         )
 
+    def previous_versions(self, batch: DataFrame, stored: DataFrame, epoch: int) -> DataFrame:
+        """``(track_id, p_version, p_artist, p_fam)`` before ``epoch`` of the tracks in ``batch``, picked before anything is aggregated."""
+        artist = ["artist_id", "artist_familiarity"]
+        known = stored.withColumn("version", dl.stored_version_order()).unionByName(
+            self.recorded_versions(epoch).select("track_id", *artist, "version")
+        )
+        known = known.join(batch.select("track_id"), "track_id", "left_semi").withColumn("p_version", F.col("version"))
+        return newest_versions(known, ["track_id"], ["p_version", *artist]).withColumnsRenamed(
+            {"artist_id": "p_artist", "artist_familiarity": "p_fam"}
+        )
+
     def catalogue(self) -> DataFrame:
         return self.current().select(*SONG_COLUMN_NAMES)
 
@@ -144,14 +155,7 @@ class CatalogueStream:
         # Each output below reads the parsed batch again.
         fresh = batch_versions(batch).persist()
         stored = self.stored_tracks(fresh)
-        artist = ["artist_id", "artist_familiarity"]
-        known = stored.withColumn("version", dl.stored_version_order()).unionByName(
-            self.recorded_versions(epoch).select("track_id", *artist, "version")
-        )
-        known = known.join(fresh.select("track_id"), "track_id", "left_semi").withColumn("p_version", F.col("version"))
-        previous = newest_versions(known, ["track_id"], ["p_version", *artist]).withColumnsRenamed(
-            {"artist_id": "p_artist", "artist_familiarity": "p_fam"}
-        )
+        previous = self.previous_versions(fresh, stored, epoch)
         changed = fresh.join(previous, "track_id", "left").where(
             F.col("p_version").isNull() | (F.col("version") > F.col("p_version"))
         )

@@ -25,7 +25,9 @@ def test_upsert_shuffles_songs_once(spark, small_dir):
 def test_stream_batch_picks_its_tracks_before_aggregating(spark, small_dir, scratch):
     songs = tables.songs(spark, small_dir)
     stream = CatalogueStream(spark, songs, scratch)
-    lines = plan(stream.current(only=songs.select("track_id").limit(3))).splitlines()
+    batch = songs.select("track_id").limit(3)
+    lines = plan(stream.previous_versions(batch, stream.stored_tracks(batch), 0)).splitlines()
     semi = next(i for i, line in enumerate(lines) if "LeftSemi" in line)
     # Deeper operators are printed later: every aggregation of song values stands above the join.
-    assert all(i < semi for i, line in enumerate(lines) if "max_by" in line)
+    aggregations = [i for i, line in enumerate(lines) if "max_by" in line]
+    assert aggregations and all(i < semi for i in aggregations)
