@@ -126,7 +126,7 @@ def _nearest(queries, rotation: Rotation, k: int):
                 likely = likely[rows[likely] != ids[q]]
                 known = np.append(best[q][0], ((matrix[likely] - points[q]) ** 2).sum(axis=1))
                 limit = np.partition(known, k - 1)[k - 1] if len(known) >= k else np.inf
-                near = np.flatnonzero((low[q] <= limit) & (rows != ids[q]))
+                near = np.union1d(np.flatnonzero((low[q] <= limit) & (rows != ids[q])), likely)
                 if len(near):
                     squares = np.append(best[q][0], ((matrix[near] - points[q]) ** 2).sum(axis=1))
                     found = np.append(best[q][1], rows[near])
