@@ -29,8 +29,8 @@ VOCABULARY = "word_bpe_49k.json"
 
 BLOCKED_URLS = ["net/", "example.com/de/"]
 ALLOWED_URLS = ["example.net/en/", "org/fr/"]
-#: Words that put a host on the list of unwanted sites when they stand as a part of its name.
-UNWANTED_HOST_WORDS = ["ads", "bets", "casino", "pills"]
+#: Start tags of advert blocks.  Hosts with such blocks on most of their pages are unwanted.
+ADVERT_BLOCK = r"""(?i)<\w+[^>]*\sclass=["']?ad["'\s>]"""
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -98,13 +98,21 @@ def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whether each page's url is blocked or allowed, and the rule that says so."""
-    pages = read(spark, base_dir, "pages").select("page_id", "url")
-    host = url_filter.url_host(F.col("url"))
-    unwanted = rf"(^|[.-])({'|'.join(UNWANTED_HOST_WORDS)})([.-]|$)"
-    listed = pages.select(host.alias("host")).filter(F.col("host").rlike(unwanted)).distinct()
-    return url_filter.judge_urls(pages, BLOCKED_URLS, ALLOWED_URLS, listed).select(
+def advert_hosts(pages: DataFrame) -> DataFrame:
+    """Hosts that show advert blocks on more than half of their pages."""
+    shows = F.coalesce(F.col("html").rlike(ADVERT_BLOCK), F.lit(False)).cast("int")
+    hosts = pages.groupBy(url_filter.url_host(F.col("url")).alias("host")).agg(F.avg(shows).alias("share"))
+    return hosts.filter("host <> '' and share > 0.5").select("host")
+
+
+def url_verdicts(spark: SparkSession, base_dir: str, listed_hosts: DataFrame | None = None) -> DataFrame:
+    """Whether each page's url is blocked or allowed, and the rule that says so.
+
+    Where no rule fits, hosts in ``listed_hosts`` are blocked, by default those full of adverts.
+    """
+    pages = read(spark, base_dir, "pages")
+    listed = advert_hosts(pages) if listed_hosts is None else listed_hosts
+    return url_filter.judge_urls(pages.select("page_id", "url"), BLOCKED_URLS, ALLOWED_URLS, listed).select(
         "page_id", "host", "path", "rule", "verdict"
     )
 

@@ -34,7 +34,9 @@ def corpus(spark, tmp_path_factory) -> str:
         "https://a.example.NET/en/x?q", "http://example.net/de", "http://www.example.com/de/1", "http://example.com/fr/", "http://b.org/fr/",
         None, "no scheme", "http://casino.example.org/#top",
     ]
-    store("pages", [(i, u, "<article><p>Some text</p></article>" if i else None) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    adverts = {7: '<div id=x class="ad">Made-up advert</div>'}
+    pages = [(i, u, adverts.get(i, "") + "<article><p>Some text</p></article>" if i else None) for i, u in enumerate(urls)]
+    store("pages", pages, "page_id long, url string, html string")
     store("embeddings", [(i * 50, [float(i % 7), 1.0, -i / 8]) for i in range(30)], "vec_id long, embedding array<float>")
     return folder
 

@@ -335,12 +335,15 @@ def test_url_verdicts(spark):
     }
 
 
-@pytest.mark.parametrize("limit", [url_filter.MAX_LEVEL_BITS, 1])
+@pytest.mark.parametrize("limit", [url_filter.SLICE_KEYS, 700])
 def test_cascade_is_exact_over_its_universe(spark, limit, monkeypatch):
-    monkeypatch.setattr(url_filter, "MAX_LEVEL_BITS", limit)
+    monkeypatch.setattr(url_filter, "SLICE_KEYS", limit)
+    monkeypatch.setattr(url_filter, "CHUNK_WORDS", 10)
     universe = spark.range(20_000).selectExpr("concat('host', id) as key")
-    cascade = url_filter.FilterCascade(universe, spark.range(0, 20_000, 7).selectExpr("concat('host', id) as key"))
+    cascade = url_filter.SplitCascade(universe, spark.range(0, 20_000, 7).selectExpr("concat('host', id) as key"))
+    assert cascade.slices == -(-2_858 // limit)
     marked = cascade.mark(universe, "key", "listed")
+    assert "Join" not in marked._jdf.queryExecution().executedPlan().toString()
     assert marked.filter("listed <> (int(substr(key, 5)) % 7 = 0)").count() == 0
     assert marked.count() == 20_000
 
