@@ -11,13 +11,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessitura.session import materialize
-
 #: Width of the error bound in standard deviations of the estimate.
-SIGMAS = 4.0
-#: Queries searched in one pass over the index, and index rows compared at a time.
-QUERY_BLOCK = 2_048
-ROW_BLOCK = 8_192
+SIGMAS = 2.0
+#: Rows for each neighbour wanted that are compared exactly first, to bound how far a neighbour can be.
+FIRST_LOOK = 16
+#: Most rows that one task holds.
+SHARD_ROWS = 50_000
+#: Bits to which each component of a rotated query is rounded.
+QUERY_BITS = 6
 
 
 def to_matrix(vectors: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -41,104 +42,124 @@ class Rotation:
         size = len(centre)
         return cls(centre, np.linalg.qr(np.random.default_rng(seed).normal(size=(size, size)))[0])
 
-    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Packed signs of the rotated vectors, their distance from the centre, and how well signs fit.
+    def turn(self, vectors: np.ndarray) -> np.ndarray:
+        return (vectors - self.centre) @ self.matrix
 
-        The fit is the inner product of the unit vector with its own code.
-        """
-        turned = (vectors - self.centre) @ self.matrix
-        norm = np.linalg.norm(turned, axis=1)
-        fit = np.abs(turned).sum(axis=1) / np.maximum(norm, 1e-300) / np.sqrt(len(self.centre))
-        return np.packbits(turned > 0, axis=1), norm, np.where(norm > 0, fit, 1.0)
 
+def pack(bits: np.ndarray) -> np.ndarray:
+    """Each row of booleans as 64-bit words."""
+    packed = np.packbits(bits, axis=1)
+    return np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.uint64)
 
-def _sums(column: str, size: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, count = np.zeros(size), 0
-        for batch in batches:
-            matrix, _ = to_matrix(batch.column(column), size)
-            total, count = total + matrix.sum(axis=0), count + len(matrix)
-        yield pa.record_batch({"n": pa.array([count]), "total": pa.array([total.tolist()], pa.list_(pa.float64()))})
 
-    return run
+class Codes:
+    """Vectors with one bit for each rotated component, and what corrects estimates from these bits.
 
+    ``norm`` is a vector's distance from the centre, ``fit`` the inner product of its direction
+    with that of its own code, and ``set_bits`` the number of ones in the code.
+    """
 
-def _encode(rotation: Rotation):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, rotation: Rotation):
+        self.ids, self.vectors, self.rotation = ids, vectors, rotation
+        turned = rotation.turn(vectors)
+        size = turned.shape[1]
+        self.codes = pack(turned > 0)
+        self.set_bits = np.bitwise_count(self.codes).sum(axis=1, dtype=np.int64)
+        self.norm = np.linalg.norm(turned, axis=1)
+        fit = np.abs(turned).sum(axis=1) / np.maximum(self.norm, 1e-300) / np.sqrt(size)
+        fit = np.where(self.norm > 0, fit, 1.0)
+        self.scale = self.norm / fit / np.sqrt(size)
+        self.spread = self.norm * np.sqrt(np.maximum(0, 1 - fit**2)) / fit / np.sqrt(max(1, size - 1))
+
+    def bounds(self, turned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Estimated squared distance of every row from a rotated query, and how far it can be off."""
+        low, far = turned.min(), np.linalg.norm(turned)
+        step = (turned.max() - low) / (2**QUERY_BITS - 1) or 1.0
+        levels = np.rint((turned - low) / step).astype(np.int64)
+        planes = pack((levels >> np.arange(QUERY_BITS)[:, None]) & 1 == 1)
+        above = sum(np.bitwise_count(self.codes & plane).sum(axis=1, dtype=np.int64) << b for b, plane in enumerate(planes))
+        # Components count positively where the code has a one and negatively elsewhere.
+        product = 2 * (low * self.set_bits + step * above) - (low * len(turned) + step * levels.sum())
+        middle = self.norm**2 + far**2 - 2 * self.scale * product
+        rounding = self.scale * step * np.sqrt(len(turned) / 12)
+        return middle, 2 * SIGMAS * np.hypot(self.spread * far, rounding) + 1e-9 * (self.norm + far) ** 2
+
+    def nearest(self, query_id: int, query: np.ndarray, turned: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+        """Ids and distances of the ``k`` nearest other rows, and how many vectors were compared exactly."""
+        middle, slack = self.bounds(turned)
+        middle[self.ids == query_id] = np.inf
+        first = FIRST_LOOK * k
+        likely = np.argpartition(middle, first)[:first] if len(middle) > first else np.arange(len(middle))
+        known = ((self.vectors[likely] - query) ** 2).sum(axis=1)
+        limit = np.partition(known, k - 1)[k - 1] if len(known) > k else np.inf
+        near = np.union1d(np.flatnonzero(middle - slack <= limit), likely)
+        near = near[self.ids[near] != query_id]
+        distance = np.sqrt(((self.vectors[near] - query) ** 2).sum(axis=1))
+        best = np.lexsort((self.ids[near], distance))[:k]
+        return self.ids[near[best]], distance[best], len(near)
+
+
+def _sums(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, count = np.zeros(size), 0
         for batch in batches:
-            matrix, rows = to_matrix(batch.column(1), len(rotation.centre))
-            code, norm, fit = rotation.encode(matrix)
-            yield pa.record_batch(
-                {
-                    "id": batch.column(0).take(pa.array(rows)),
-                    "vector": pa.array(list(matrix), pa.list_(pa.float64())),
-                    "code": pa.array([c.tobytes() for c in code], pa.binary()),
-                    "norm": norm,
-                    "fit": fit,
-                }
-            )
+            matrix, _ = to_matrix(batch.column(0), size)
+            total, count = total + matrix.sum(axis=0), count + len(matrix)
+        yield pa.record_batch({"n": pa.array([count]), "total": pa.array([total.tolist()], pa.list_(pa.float64()))})
 
     return run
 
 
-def build_index(vectors: DataFrame, id_col: str, vector_col: str) -> tuple[Rotation, DataFrame]:
-    """Rotation and code table of all valid rows.
-
-    Rows without id, and vectors that are null, all zero, hold nulls or non-finite numbers,
-    or differ in length from most others, take no part.
-    """
-    vectors = vectors.filter(F.col(id_col).isNotNull()).select(id_col, vector_col)
-    sizes = vectors.groupBy(F.size(vector_col).alias("size")).count().filter("size > 0")
+def fit_rotation(vectors: DataFrame) -> Rotation:
+    """A rotation around the mean of the one column of ``vectors``, for the length that most of them have."""
+    (column,) = vectors.columns
+    sizes = vectors.groupBy(F.size(column).alias("size")).count().filter("size > 0")
     common = sizes.orderBy(F.desc("count"), "size").first()
     size = common["size"] if common else 1
-    parts = vectors.mapInArrow(_sums(vector_col, size), "n bigint, total array<double>").toLocalIterator()
     count, total = 0, np.zeros(size)
-    for part in parts:
+    # One row per partition.
+    for part in vectors.mapInArrow(_sums(size), "n bigint, total array<double>").toLocalIterator():
         count, total = count + part["n"], total + np.array(part["total"])
-    rotation = Rotation.around(total / max(1, count))
-    schema = "id bigint, vector array<double>, code binary, norm double, fit double"
-    return rotation, materialize(vectors.mapInArrow(_encode(rotation), schema))
+    return Rotation.around(total / max(1, count))
+
 
+def _search(rotation: Rotation, k: int):
+    """Answer the queries of a partition from its rows, which come first."""
+    size = len(rotation.centre)
 
-def _nearest(queries, rotation: Rotation, k: int):
-    """The ``k`` nearest rows of one partition for each query."""
+    def build(parts: list[pa.RecordBatch]) -> Codes | None:
+        if not parts:
+            return None
+        table = pa.Table.from_batches(parts)
+        vectors, good = to_matrix(table.column("vector").combine_chunks(), size)
+        # Rows come sorted, so the first of those that share an id is its least vector.
+        ids, first = np.unique(table.column("id").to_numpy()[good], return_index=True)
+        return Codes(ids, vectors[first], rotation) if len(ids) else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, points = queries.value
-        turned = (points - rotation.centre) @ rotation.matrix
-        far = np.linalg.norm(turned, axis=1)
-        size = len(rotation.centre)
-        best = [(np.zeros(0), np.zeros(0, dtype=np.int64)) for _ in ids]
-        for batch in (b.slice(i, ROW_BLOCK) for b in batches for i in range(0, b.num_rows, ROW_BLOCK)):
-            rows = batch.column(0).to_numpy(zero_copy_only=False)
-            matrix, _ = to_matrix(batch.column(1), size)
-            packed = np.frombuffer(b"".join(batch.column(2).to_pylist()), dtype=np.uint8).reshape(len(rows), -1)
-            norm, fit = (batch.column(i).to_numpy(zero_copy_only=False)[:, None] for i in (3, 4))
-            signs = np.unpackbits(packed, axis=1, count=size).astype(np.float64) * 2 - 1
-            cosine_norm = signs @ turned.T / np.sqrt(size) / fit
-            slack = SIGMAS * np.sqrt(np.maximum(0, 1 - fit**2)) / fit / np.sqrt(max(1, size - 1)) * far
-            middle = norm**2 + far**2 - 2 * norm * cosine_norm
-            low = (middle - 2 * norm * slack - 1e-9 * (norm + far) ** 2).T
-            middle = middle.T
-            for q in range(len(ids)):
-                # The exact distances of the likeliest rows bound how far a neighbour can be.
-                likely = np.argpartition(middle[q], k)[: k + 1] if len(rows) > k + 1 else np.arange(len(rows))
-                likely = likely[rows[likely] != ids[q]]
-                known = np.append(best[q][0], ((matrix[likely] - points[q]) ** 2).sum(axis=1))
-                limit = np.partition(known, k - 1)[k - 1] if len(known) >= k else np.inf
-                near = np.union1d(np.flatnonzero((low[q] <= limit) & (rows != ids[q])), likely)
-                if len(near):
-                    squares = np.append(best[q][0], ((matrix[near] - points[q]) ** 2).sum(axis=1))
-                    found = np.append(best[q][1], rows[near])
-                    order = np.lexsort((found, squares))[:k]
-                    best[q] = squares[order], found[order]
-        yield pa.record_batch(
-            {
-                "query_id": np.repeat(ids, [len(b[1]) for b in best]),
-                "id": np.concatenate([b[1] for b in best] or [ids]),
-                "score": np.sqrt(np.concatenate([b[0] for b in best] or [np.zeros(0)])),
-            }
-        )
+        held: list[pa.RecordBatch] | None = []
+        codes = None
+        for batch in batches:
+            n_rows = batch.num_rows - (pc.sum(batch.column("is_query")).as_py() or 0)
+            if n_rows:
+                held.append(batch.slice(0, n_rows))
+            if n_rows == batch.num_rows:
+                continue
+            if held is not None:
+                codes, held = build(held), None
+            if codes is None:
+                continue
+            asked = batch.slice(n_rows)
+            points, good = to_matrix(asked.column("vector"), size)
+            ids = asked.column("id").to_numpy(zero_copy_only=False)[good]
+            found = [codes.nearest(i, p, t, k) for i, p, t in zip(ids, points, rotation.turn(points))]
+            yield pa.record_batch(
+                {
+                    "query_id": np.repeat(ids, [len(f[0]) for f in found]),
+                    "id": np.concatenate([ids[:0], *(f[0] for f in found)]),
+                    "score": np.concatenate([np.zeros(0), *(f[1] for f in found)]),
+                }
+            )
 
     return run
 
@@ -149,33 +170,26 @@ def nearest_neighbours(
     """``(query_id, rank, id, score)``: the ``k`` nearest other rows of every query row.
 
     ``is_query`` is a condition on ``vectors``.  ``score`` is the exact Euclidean distance; ties
-    go to the smaller id.  Every row is compared by its code; the error bound of the estimate
-    decides which vectors are compared exactly.  Queries go over the index in blocks of
-    bounded size.  See :func:`build_index` for the rows that take no part.
+    go to the smaller id.  Rows are spread over shards, and every shard gets all queries, a batch
+    at a time.  There every row is compared by its code; the error bound of the estimate decides
+    which vectors are compared exactly.  A neighbour is missed only if its estimate is off by
+    more than ``SIGMAS`` standard deviations.
+
+    Rows without id, and vectors that are null, all zero, hold nulls or non-finite numbers,
+    or differ in length from most others, take no part.  Of rows that share an id the least
+    vector counts.  An empty table gives an empty result.
     """
-    rotation, index = build_index(vectors, id_col, vector_col)
-    wanted = vectors.filter(is_query).select(F.col(id_col).alias("id")).distinct()
-    queries = index.join(wanted, "id", "left_semi").dropDuplicates(["id"]).select("id", "vector")
-    found: DataFrame | None = None
-    ids: list[int] = []
-    points: list[list[float]] = []
-
-    def search() -> DataFrame:
-        matrix = np.array(points, dtype=np.float64).reshape(len(ids), len(rotation.centre))
-        block = (np.array(ids, dtype=np.int64), matrix)
-        shared = vectors.sparkSession.sparkContext.broadcast(block)
-        near = index.mapInArrow(_nearest(shared, rotation, k), "query_id bigint, id bigint, score double")
-        order = Window.partitionBy("query_id").orderBy("score", "id")
-        near = materialize(near.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k))
-        shared.unpersist()
-        return near if found is None else found.union(near)
-
-    for row in queries.toLocalIterator():
-        ids.append(row["id"])
-        points.append(row["vector"])
-        if len(ids) == QUERY_BLOCK:
-            found = search()
-            ids, points = [], []
-    if ids or found is None:
-        found = search()
-    return found.select("query_id", "rank", F.col("id").alias(id_col), "score")
+    rows = vectors.filter(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull())
+    rows = rows.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
+    rotation = fit_rotation(rows.select("vector"))
+    n_shards = max(vectors.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // SHARD_ROWS))
+    shard = F.pmod(F.xxhash64("id"), F.lit(n_shards)).cast("int").alias("shard")
+    stored = rows.select(shard, F.lit(False).alias("is_query"), "id", "vector")
+    queries = rows.filter("asks").groupBy("id").agg(F.min("vector").alias("vector"))
+    sent = queries.select(F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))).alias("shard"), F.lit(True).alias("is_query"), "id", "vector")
+    # Partition i holds shard i and nothing else.
+    placed = stored.union(sent).repartitionById(n_shards, "shard").sortWithinPartitions("is_query", "id", "vector")
+    found = placed.mapInArrow(_search(rotation, k), "query_id bigint, id bigint, score double")
+    order = Window.partitionBy("query_id").orderBy("score", "id")
+    best = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return best.select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -9,7 +9,7 @@ from tessitura.llm import fixity, inner_product_search, vector_search
 
 
 def test_neighbours_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 7)
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 40)
     rng = np.random.default_rng(5)
     points = rng.normal(size=(600, 24))
     points[100:160] = points[100]  # many copies: ties go to the smaller id
@@ -26,6 +26,22 @@ def test_neighbours_equal_brute_force(spark, monkeypatch):
     assert len(found) == 30 * 5
 
 
+def test_codes_spare_most_exact_comparisons():
+    rng = np.random.default_rng(8)
+    points = rng.normal(size=(20_000, 128))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    rotation = vector_search.Rotation.around(points.mean(axis=0))
+    codes = vector_search.Codes(np.arange(len(points)), points, rotation)
+    hits = compared = 0
+    for query in range(0, 20_000, 400):
+        distance = ((points - points[query]) ** 2).sum(axis=1)
+        ids, _, exact = codes.nearest(query, points[query], rotation.turn(points[query]), 10)
+        hits += len(set(ids) & set(np.argsort(distance)[1:11]))
+        compared += exact
+    assert hits >= 0.98 * 500
+    assert compared < 0.25 * 50 * len(points)
+
+
 def test_fewer_rows_than_neighbours(spark):
     schema = "vec_id long, embedding array<float>"
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], schema)
