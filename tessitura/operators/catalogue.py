@@ -62,6 +62,47 @@ def upsert_songs(songs: DataFrame, deliveries: DataFrame) -> DataFrame:
     return newest_versions(song_versions(songs, deliveries), ["track_id"], values).select(*SONG_COLUMN_NAMES)
 
 
+def song_history(songs: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Every version of every track in order of time, with the time from which and until which it held.
+
+    The stored row comes first and has no start.  Of lines produced at the same time the last
+    delivered one counts, and a version that repeats the one before it is none.  A late file
+    takes its place by the time it was produced.  One shuffle by track serves all steps.
+    """
+    payload = [c for c in SONG_COLUMN_NAMES if c != "track_id"]
+    versions = song_versions(songs, deliveries).select("track_id", "version", F.struct(*payload).alias("song"))
+    in_time = Window.partitionBy("track_id").orderBy("version")
+    following = F.lead("version").over(in_time)
+    replaced = following.isNotNull() & following["produced_at"].eqNullSafe(F.col("version.produced_at"))
+    versions = versions.withColumn("replaced", replaced & (following["priority"] == F.col("version.priority"))).where("not replaced")
+    versions = versions.withColumn("before", F.lag("song").over(in_time)).where("before is null or not song <=> before")
+    return versions.select(
+        "track_id",
+        F.row_number().over(in_time).alias("version"),
+        F.col("version.produced_at").alias("valid_from"),
+        F.lead("version.produced_at").over(in_time).alias("valid_to"),
+        "song.*",
+    )
+
+
+def same_songs(songs: DataFrame) -> DataFrame:
+    """``(track_id, group_id, n_tracks, kept)``: tracks of one artist with one title are the same song.
+
+    Titles are compared in lower case with single spaces; tracks without a title stand alone.
+    The hottest track of a song is kept, ties to the least id.  ``songs`` has one cleaned row per track.
+    """
+    title = F.trim(F.regexp_replace(F.lower("title"), " +", " "))
+    alone = F.when(title == "", F.col("track_id")).otherwise("")
+    tracks = songs.select("track_id", "song_hotness", "artist_id", title.alias("name"), alone.alias("alone"))
+    key = ["artist_id", "name", "alone"]
+    groups = tracks.groupBy(*key).agg(
+        F.min("track_id").alias("group_id"),
+        F.count("*").alias("n_tracks"),
+        F.min(F.struct(-F.col("song_hotness"), "track_id"))["track_id"].alias("best"),
+    )
+    return tracks.join(groups, key).select("track_id", "group_id", "n_tracks", (F.col("track_id") == F.col("best")).alias("kept"))
+
+
 def merge_artist_terms(terms: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Current distinct (artist, tag) pairs with the newest frequency and weight."""
     stored = terms.where(F.col("term").isNotNull()).select(

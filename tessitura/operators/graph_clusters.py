@@ -8,17 +8,28 @@ from pyspark.sql import functions as F
 from tessitura.session import materialize
 
 
-def nearest_centres(nodes: DataFrame, edges: DataFrame, centres: list[str]) -> DataFrame:
+def nearest_centres(nodes: DataFrame, edges: DataFrame, centres: list[str], last: DataFrame | None = None) -> DataFrame:
     """``(node, near)``: distance and cluster of each node's nearest centre, ties to the lower cluster.
 
     ``edges`` holds both directions as ``source``, ``node``, ``length``.  In each pass only
     nodes that came nearer in the last one offer their distance to their neighbours; offers
     are reduced to the best for each node before they are joined.  Unreached nodes have null.
+
+    ``last`` is an earlier result whose clusters hold their new centres.  The way over the old
+    centre then bounds every distance from above, and only shorter ways are searched for.
     """
     start = nodes.sparkSession.createDataFrame(list(enumerate(centres)), "cluster_id int, node string")
-    near = F.when(F.col("cluster_id").isNotNull(), F.struct(F.lit(0).cast("bigint").alias("distance"), "cluster_id"))
     # One row per centre.
-    state = nodes.join(F.broadcast(start), "node", "left").select("node", near.alias("near"))
+    start = F.broadcast(start)
+    near = F.when(F.col("cluster_id").isNotNull(), F.struct(F.lit(0).cast("bigint").alias("distance"), "cluster_id"))
+    if last is None:
+        state = nodes.join(start, "node", "left").select("node", near.alias("near"))
+    else:
+        detour = last.join(start, "node").select("cluster_id", F.col("near.distance").alias("detour"))
+        over_old = last.select("node", "near", F.col("near.cluster_id").alias("cluster_id")).join(F.broadcast(detour), "cluster_id", "left")
+        bound = F.when(F.col("cluster_id").isNotNull(), F.struct((F.col("near.distance") + F.col("detour")).alias("distance"), "cluster_id"))
+        known = over_old.select("node", bound.alias("bound"))
+        state = known.join(start, "node", "left").select("node", F.coalesce(near, "bound").alias("near"))
     state = materialize(state.withColumn("moved", F.col("near").isNotNull()))
     while not state.where("moved").isEmpty():
         offer = F.struct((F.col("near.distance") + F.col("length")).alias("distance"), F.col("near.cluster_id").alias("cluster_id"))
@@ -74,7 +85,7 @@ def cluster_graph(edges: DataFrame, centres: list[str], passes: int = 10) -> Dat
             # A fixed point: every later assignment repeats this one.
             break
         centres = moved
-        near = nearest_centres(nodes, edges, centres)
+        near = nearest_centres(nodes, edges, centres, near)
     names = F.array(*[F.lit(c) for c in centres]).cast("array<string>")
     cluster = F.col("near.cluster_id")
     return near.select("node", cluster.alias("cluster_id"), F.get(names, cluster).alias("center_id"), F.col("near.distance").alias("distance"))

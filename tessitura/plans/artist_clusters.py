@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from tessitura.operators import artists as ar
 from tessitura.operators import termsets as ts
 from tessitura.operators.graph_clusters import cluster_graph
+from tessitura.operators.influence import influence
 from tessitura.session import materialize, scratch_path
 from tessitura.sources import tables
 from tessitura.sources.text_files import read_term_centroids, write_term_centroids
@@ -203,6 +204,12 @@ def commonality_graph_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return cluster_graph(edges, centres, MAX_ITER).withColumnRenamed("node", "artist_id")
 
 
+def artist_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Artists scored by who names them as similar, more so if those are influential themselves."""
+    scores = influence(tables.similar_artists(spark, base_dir), "artist_id", "similar_artist_id")
+    return scores.withColumnRenamed("node", "artist_id")
+
+
 def artist_cluster_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per final tag cluster: artists, their distinct tracks, mean familiarity and popularity."""
     songs = tables.songs(spark, base_dir)

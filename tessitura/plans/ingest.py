@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessitura.operators import catalogue as cat
 from tessitura.operators.points import song_points
 from tessitura.plans.song_tiers import TIER_JOBS, fit_tier_models
-from tessitura.session import scratch_path
+from tessitura.session import materialize, scratch_path
 from tessitura.sources import deliveries as dl
 from tessitura.sources import tables
 from tessitura.sources.versioned import read_latest, write_version
@@ -62,6 +62,21 @@ def upsert_song_deliveries(spark: SparkSession, base_dir: str, table_root: str |
     return read_latest(spark, root, current.schema)
 
 
+def song_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every version of every track with its time of validity, to read the catalogue as of any time."""
+    rows = cat.song_history(tables.songs(spark, base_dir), tables.song_deliveries(spark, base_dir))
+    return _write_and_read(rows, spark, "song-history", out_dir)
+
+
+def song_dedup_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Find songs that the current catalogue holds as several tracks and write it with one track of each."""
+    current = upsert_song_deliveries(spark, base_dir)
+    groups = materialize(cat.same_songs(current))
+    kept = current.join(groups.where("kept"), "track_id", "left_semi")
+    kept.write.parquet(tables.table_path(out_dir or scratch_path(spark, "distinct-songs"), "song_info"))
+    return groups
+
+
 def merge_artist_terms(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
     """Current distinct (artist, tag) pairs with the newest delivered frequency and weight."""
     root = table_root or scratch_path(spark, "artist-terms")
