@@ -10,6 +10,15 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
 
 
+def without_marks(turn: Column) -> Column:
+    """A turn whose own chat marks can't be read as the start or end of one: a backslash follows their ``<``."""
+
+    def escaped(text: Column) -> Column:
+        return F.regexp_replace(text, r"<(?=\\*\|im_(start|end)\|>)", r"<\\")
+
+    return F.struct(turn["turn"].alias("turn"), escaped(turn["role"]).alias("role"), escaped(turn["text"]).alias("text"))
+
+
 def _head(turn: Column) -> Column:
     return F.concat(F.lit(TURN_START), turn["role"], F.lit("\n"))
 
@@ -45,7 +54,8 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, id_col: str = "co
 
     Both inputs have one row for each turn: the id, ``turn``, ``role`` and ``text``.  The leading
     turns that both share become the prompt; what follows on each side is its completion.
-    The masks give the ranges of a completion that count in training.  Turns are ordered by
+    Two equal conversations give a full prompt and two empty completions.  Chat marks inside
+    texts are escaped by a backslash.  The masks give the ranges of a completion that count in training.  Turns are ordered by
     ``turn``, ties by role and text; repeated rows count once; null roles and texts are empty.
     A conversation that only one side has gets no prompt and an empty completion for the
     other.  Rows without an id are left out.  A conversation is one training example and so
@@ -63,6 +73,7 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, id_col: str = "co
 
     pairs = turns(chosen, "chosen").union(turns(rejected, "rejected")).groupBy(id_col).agg(of("chosen"), of("rejected"))
     pairs = pairs.withColumn("n_prompt_turns", shared_turns(F.col("chosen"), F.col("rejected")))
+    pairs = pairs.withColumns({side: F.transform(side, without_marks) for side in ("chosen", "rejected")})
 
     def rest(side: str) -> Column:
         return F.slice(side, F.col("n_prompt_turns") + 1, F.size(side))
