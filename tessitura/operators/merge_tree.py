@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tessitura.operators.linkage import RUN, X, with_previous
 from tessitura.session import materialize
 
-#: Neighbouring groups whose remaining clusters are taken together in the next pass.
-FAN_IN = 64
+#: About the most gaps that close in one pass over the clusters that partitions leave, and so in one task.
+BAND_GAPS = 200_000
 MERGES = "merged boolean, bucket bigint, number bigint, gap double, left_id string, right_id string, size bigint"
 
 
@@ -24,6 +24,18 @@ def number_rows(df: DataFrame, *keys: str) -> DataFrame:
     return parts.join(F.broadcast(offsets), "part").withColumn("number", place).drop("part", "offset")
 
 
+def between_wide_gaps(clusters: DataFrame, limit: float) -> DataFrame:
+    """``clusters`` with ``bucket`` counting the gaps wider than ``limit`` up to each, so that it names the stretch between two."""
+    parts = materialize(clusters.repartitionByRange("number").withColumn("part", F.spark_partition_id()))
+    wide = F.sum((F.col("gap") > limit).cast("bigint"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range partition.
+    counts = parts.groupBy("part").agg(wide.alias("wide"))
+    offsets = counts.select("part", F.coalesce(F.sum("wide").over(before), F.lit(0)).alias("offset"))
+    bucket = wide.over(Window.partitionBy("part").orderBy("number")) + F.col("offset")
+    return parts.join(F.broadcast(offsets), "part").withColumn("bucket", bucket).drop("part", "offset")
+
+
 def _merge_neighbours(whole: bool):
     """Merge what a stretch of neighbouring clusters decides by itself; ``whole`` stretches merge fully.
 
@@ -62,10 +74,10 @@ def merge_tree(points: DataFrame, id_col: str, x_col: str) -> DataFrame:
 
     Gaps between neighbours in (x, id) order close from the narrowest on, ties from the lowest.
     Clusters are named by their least id.  Copies of one value merge first and need only
-    their place in the order.  Distinct values merge inside range partitions; the few clusters at
-    partition edges that wait for wider surroundings go on to the next pass, where 64
-    partitions' leftovers meet.  Only values that lie ever wider apart leave many.
-    Fewer than two points give no rows.
+    their place in the order.  Distinct values merge inside range partitions first.  The clusters
+    that wait for wider surroundings, few unless values lie ever wider apart, then merge in bands
+    of gaps, narrow ones first: what lies between two gaps wider than the band merges by itself,
+    so no task holds more gaps than a band.  Fewer than two points give no rows.
     """
     ordered = materialize(
         number_rows(points.select(F.col(x_col).cast("double").alias(X), F.col(id_col).cast("string").alias("id")), X, "id")
@@ -86,16 +98,19 @@ def merge_tree(points: DataFrame, id_col: str, x_col: str) -> DataFrame:
             F.col("bucket").cast("bigint").alias("bucket"), F.col("first").alias("number"), gap.alias("gap"), F.col("min_id").alias("left_id"), "size"
         )
     )
-    buckets = (clusters.agg(F.max("bucket")).first()[0] or 0) + 1
-    merges, width = copies, 1
-    while True:
-        # Beyond the last pass all buckets are one group.
-        group = F.floor(F.col("bucket") / width)
-        done = materialize(clusters.groupBy(group).applyInPandas(_merge_neighbours(width >= buckets), MERGES))
+    done = materialize(clusters.groupBy("bucket").applyInPandas(_merge_neighbours(False), MERGES))
+    merges = copies.unionByName(done.where("merged").select(*copies.columns))
+    clusters = done.where("not merged").select(*clusters.columns)
+    while (count := clusters.count()) > 1:
+        if count > BAND_GAPS:
+            share = BAND_GAPS / count
+            (limit,) = clusters.approxQuantile("gap", [share], share / 4)
+            stretches = between_wide_gaps(clusters, limit)
+        else:
+            stretches = clusters.withColumn("bucket", F.lit(0).cast("bigint"))
+        done = materialize(stretches.groupBy("bucket").applyInPandas(_merge_neighbours(True), MERGES))
         merges = merges.unionByName(done.where("merged").select(*copies.columns))
-        if width >= buckets:
-            break
-        clusters, width = done.where("not merged"), width * FAN_IN
+        clusters = done.where("not merged").select(*clusters.columns)
     return number_rows(merges.withColumnRenamed("number", "place"), "gap", "place").select(
         F.col("number").cast("bigint").alias("step"), F.col("gap").alias("distance"), "left_id", "right_id", "size"
     )

@@ -38,7 +38,7 @@ def by_hand(points):
     ],
 )
 def test_equals_merging_by_hand(spark, monkeypatch, values):
-    monkeypatch.setattr(mt, "FAN_IN", 2)
+    monkeypatch.setattr(mt, "BAND_GAPS", 20)
     ids = random.Random(7).sample(range(1000), len(values))
     points = [(f"t{i}", x) for i, x in zip(ids, values)]
     got = mt.merge_tree(spark.createDataFrame(points, "id string, x double"), "id", "x").collect()
