@@ -37,9 +37,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that also stand in ``benchmark``."""
-    found = decontaminate.find_passages(docs, read(spark, sf_dir, "benchmark"))
+    # Columns of any name pass through, also those that the search itself adds.
+    passing = {c: f"own_{c}" for c in docs.columns if c not in ("doc_id", "text", "n_chars")}
+    found = decontaminate.find_passages(docs.withColumnsRenamed(passing), read(spark, sf_dir, "benchmark"))
     clean = decontaminate.without_passages(F.col("text"), F.col("spans"))
-    return found.withColumn("text", clean).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    found = found.withColumn("text", clean).withColumn("n_chars", F.length("text").cast("bigint"))
+    return found.select(*(F.col(passing.get(c, c)).alias(c) for c in docs.columns))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
