@@ -95,6 +95,17 @@ def test_audit_finds_exactly_the_damage(spark, monkeypatch):
     assert fixity.audit(spark.createDataFrame([], schema), spark.createDataFrame([], schema)).count() == 0
 
 
+def test_decontamination_keeps_columns_of_any_name(spark, odd_dir):
+    import corpus_pipeline
+
+    (passage,) = spark.read.parquet(f"{odd_dir}/benchmark.parquet").filter("length(text) > 200").select("text").head(1)[0]
+    rows = [(1, "Clean words.", "en", "a", 12, "mine", 7), (2, f"Before. {passage} After.", "en", "a", 0, "yours", 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, items string, n_words int")
+    one, two = sorted(corpus_pipeline.remove_benchmark_passages(spark, docs, odd_dir).collect())
+    assert tuple(one) == rows[0]
+    assert two["items"] == "yours" and two["n_words"] == 8 and passage not in two["text"] and two["n_chars"] == len(two["text"])
+
+
 def test_pipeline_on_odd_documents(spark, odd_dir):
     import corpus_pipeline
 
