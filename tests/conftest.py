@@ -42,3 +42,25 @@ def odd_dir() -> str:
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="tessitura-test-")
+
+
+def _exchanges(node):
+    """The shuffle exchanges of an executed plan."""
+    name = node.getClass().getSimpleName()
+    if name == "ShuffleExchangeExec":
+        yield node
+    inner = "executedPlan" if name == "AdaptiveSparkPlanExec" else "plan" if name.endswith("QueryStageExec") else None
+    children = node.children()
+    for child in [getattr(node, inner)()] if inner else [children.apply(i) for i in range(children.size())]:
+        yield from _exchanges(child)
+
+
+@pytest.fixture()
+def shuffled():
+    """Runs a frame and sums a metric over its shuffles: ``shuffleRecordsWritten`` or ``dataSize``."""
+
+    def run(df, metric: str = "shuffleRecordsWritten") -> int:
+        df.collect()
+        return sum(e.metrics().apply(metric).value() for e in _exchanges(df._jdf.queryExecution().executedPlan()))
+
+    return run

@@ -138,6 +138,16 @@ def test_pairs_of_a_value_in_several_blocks(spark, monkeypatch):
     assert len(found) == len(near) and set(found) == near
 
 
+def test_pairing_shuffles_points_and_not_pairs(spark, shuffled):
+    n = 600
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = shuffled(lk.pairwise_distances(frame(spark, [i / n for i in range(n)]), "id", "x", 1.0))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert 0 < rows < 10 * n
+
+
 def test_gaps_across_buckets(spark):
     values = [float(v) for v in range(0, 200, 3)]
     gaps = lk.neighbour_gaps(lk.distinct_values(frame(spark, values), "id", "x")).collect()
