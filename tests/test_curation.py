@@ -103,3 +103,11 @@ def test_influence_solves_its_equations(spark, small_dir):
             assert got[node]["n_named_by"] == named_by
             assert abs(got[node]["influence"] - exact) < 1e-4 * exact
     assert influence(spark.createDataFrame([], "s string, t string"), "s", "t").count() == 0
+
+
+def test_influence_passes_move_no_ids(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr("tessitura.operators.influence.materialize", lambda df: stored.append(df.checkpoint()) or stored[-1])
+    ring = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("d", "a")], "s string, t string")
+    assert {r["node"] for r in influence(ring, "s", "t").collect()} == set("abcd")
+    assert stored and not [df.dtypes for df in stored if "string" in dict(df.dtypes).values()]
