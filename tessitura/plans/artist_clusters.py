@@ -17,7 +17,8 @@ from tessitura.operators import artists as ar
 from tessitura.operators import termsets as ts
 from tessitura.operators.graph_clusters import cluster_graph
 from tessitura.operators.influence import influence
-from tessitura.session import materialize, scratch_path
+from tessitura.operators.numbering import numbered_edges, numbered_nodes
+from tessitura.session import scratch_path
 from tessitura.sources import tables
 from tessitura.sources.text_files import read_term_centroids, write_term_centroids
 
@@ -154,25 +155,24 @@ def artist_similarity_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per artist with a similarity list: artists within two hops of it, and those in its tag cluster.
 
     Repeated edges are dropped before the second hop, so a popular artist adds at most its own
-    list to each artist that names it.
+    list to each artist that names it.  Hops know the artists by number and whether both ends
+    share a cluster, so that each artist reached is moved once, as two numbers and a mark.
     """
-    edges = (
-        tables.similar_artists(spark, base_dir)
-        .select("artist_id", F.col("similar_artist_id").alias("reached"))
-        .distinct()
-    )
-    onward = edges.select(F.col("artist_id").alias("reached"), F.col("reached").alias("next"))
-    second = edges.join(onward, "reached").select("artist_id", F.col("next").alias("reached"))
-    pairs = edges.union(second).where("artist_id <> reached").distinct()
-    cluster = materialize(artist_cluster_membership(spark, base_dir).select("artist_id", "cluster_id"))
-    shared = (
-        pairs.join(cluster, "artist_id", "left")
-        .join(cluster.select(F.col("artist_id").alias("reached"), F.col("cluster_id").alias("other")), "reached", "left")
-        .groupBy("artist_id")
-        .agg(F.count("*").alias("n_reached"), F.count_if(F.col("cluster_id") == F.col("other")).alias("n_same_cluster"))
+    similar = tables.similar_artists(spark, base_dir)
+    numbers = numbered_nodes(similar, "artist_id", "similar_artist_id")
+    cluster = artist_cluster_membership(spark, base_dir).select(F.col("artist_id").alias("node"), "cluster_id")
+    edges = numbered_edges(similar, "artist_id", "similar_artist_id", numbers.join(cluster, "node", "left"))
+    first = edges.select(
+        F.col("source_number").alias("artist"), F.col("source_cluster_id").alias("own"), F.col("target_number").alias("reached"), F.col("target_cluster_id").alias("other")
     )
+    onward = edges.select(F.col("source_number").alias("reached"), F.col("target_number").alias("next"), F.col("target_cluster_id").alias("other"))
+    second = first.drop("other").join(onward, "reached").select("artist", "own", F.col("next").alias("reached"), "other")
+    same = F.coalesce(F.col("own") == F.col("other"), F.lit(False)).alias("same")
+    pairs = first.union(second).select("artist", "reached", same).repartition("artist").distinct()
     # An artist that names only itself reaches nobody but keeps its row.
-    return edges.select("artist_id").distinct().join(shared, "artist_id", "left").fillna(0)
+    others = F.col("artist") != F.col("reached")
+    counts = pairs.groupBy("artist").agg(F.count_if(others).alias("n_reached"), F.count_if(others & F.col("same")).alias("n_same_cluster"))
+    return counts.join(numbers, F.col("artist") == F.col("number")).select(F.col("node").alias("artist_id"), "n_reached", "n_same_cluster")
 
 
 def centroid_word_counts(spark: SparkSession, base_dir: str) -> DataFrame:

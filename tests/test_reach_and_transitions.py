@@ -23,6 +23,25 @@ def test_reach_equals_following_edges(spark, small_dir):
     assert {r["artist_id"]: (r["n_reached"], r["n_same_cluster"]) for r in got} == want
 
 
+def test_hops_move_no_ids(spark, scratch, shuffled):
+    # Forty artists that all name each other, with ids of 300 characters.
+    ids = [f"{i:0300d}" for i in range(40)]
+    named = [(a, b) for a in ids for b in ids if a != b]
+    for name, rows, columns in (
+        ("similar_artists", named, "artist_id string, similar_artist_id string"),
+        ("artist_terms", [(a, "rock") for a in ids], "artist_id string, term string"),
+        ("song_info", [(f"t{a}", a, 0.5) for a in ids], "track_id string, artist_id string, artist_familiarity float"),
+    ):
+        spark.createDataFrame(rows, columns).write.parquet(tables.table_path(scratch, name))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        reach = artist_clusters.artist_similarity_reach(spark, scratch)
+        assert {tuple(r) for r in reach.collect()} == {(a, 39, 39) for a in ids}
+        assert 0 < shuffled(reach, "dataSize") < 40**3 * 100
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_transitions_end_in_the_tiers_of_each_job(spark, small_dir):
     sizes = Counter()
     for r in song_tiers.tier_transitions(spark, small_dir).collect():
