@@ -1,16 +1,19 @@
-"""Exact nearest neighbours of every point, searched in space partitions.
+"""Exact nearest neighbours of every point, searched in blocks of space.
 
-Points are dealt over range partitions by their coordinates, so that near points mostly share
-one.  Every point is first compared within its own partition.  The distance of its last
-neighbour there bounds how far the true ones can be, so the search widens only to partitions
-whose bounding box reaches into that distance; after that the neighbours are certain.
+Points are dealt over blocks that halve space along its widest side, so that near points mostly
+share one.  Every point is first compared within its own block.  The distance of its last
+neighbour there bounds how far the true ones can be, so only points near the rim of a block ask
+others, and only blocks whose bounding box reaches into that distance.  These answer with the
+points that may be nearer.  With them at hand a block finishes the search for all of its points,
+and no list of neighbours is ever moved.
 
 Points at the same place are searched once.  A place keeps its first ids only: no result can
-hold more of them.
+hold more of them, and the points left out have all their neighbours among these.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -23,6 +26,8 @@ from tessitura.session import materialize
 
 #: Points compared with one another at a time.
 LEAF = 96
+#: Sampled places a block, to decide where space is cut; every place is dealt to a block.
+SAMPLED = 200
 #: Distances this much above a bound still count as within it, against rounding.
 MARGIN = 1 + 1e-12
 
@@ -89,51 +94,84 @@ def _by_first_id(table: pa.Table) -> np.ndarray:
     return rank
 
 
-def _lists(table: pa.Table, rows: np.ndarray, distance: np.ndarray, reach: np.ndarray) -> pa.Array:
-    """For each query its places within reach, as a list of ``(distance, ids)``."""
-    hit = (rows >= 0) & (distance <= reach[:, None] * MARGIN)
-    offsets = np.append(0, np.cumsum(hit.sum(axis=1)))
-    ids = table.column("ids").combine_chunks().take(pa.array(rows[hit]))
-    ids = ids.cast(pa.list_(ids.type.value_type))  # the declared type allows nulls
-    places = pa.StructArray.from_arrays([pa.array(distance[hit]), ids], ["distance", "ids"])
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), places)
+def _places(table: pa.Table, columns: Sequence[str]) -> pa.Table:
+    """Coordinates and ids, in the declared type, which allows nulls."""
+    ids = table.column("ids").combine_chunks()
+    return table.select(columns).append_column("ids", ids.cast(pa.list_(ids.type.value_type)))
 
 
-def _search_own(columns: Sequence[str], boxes: np.ndarray, k: int):
-    """Search a partition for its own places, and list the other partitions that may hold nearer ones."""
+def _cuts(sample: np.ndarray, depth: int) -> tuple[list[int], list[float]]:
+    """Column and value of each cut that halves ``sample``, then its halves, ``depth`` times.
+
+    The halves of cut ``i`` are cut by ``2i + 1``, which has the values up to its own, and ``2i + 2``.
+    """
+    columns, values, parts = [], [], [sample]
+    for i in range(2**depth - 1):
+        part = parts[i]
+        column = int(np.argmax(part.std(axis=0))) if len(part) else 0
+        at = part[:, column]
+        value = np.median(at) if len(part) else 0.0
+        if not (at > value).any():  # half of them or more share the highest value
+            value = at[at < value].max(initial=-np.inf)
+        columns.append(column)
+        values.append(float(value))
+        parts += [part[at <= value], part[at > value]]
+    return columns, values
+
+
+def _block(columns: Sequence[str], cuts: tuple[list[int], list[float]], depth: int):
+    """Number of the block that holds a point."""
+    at, (column, value) = F.array(*columns), (F.lit(side) for side in cuts)
+    below = F.aggregate(
+        F.array_repeat(F.lit(0), depth), F.lit(0), lambda i, _: 2 * i + F.when(F.get(at, F.get(column, i)) > F.get(value, i), 2).otherwise(1)
+    )
+    return below - (2**depth - 1)
+
+
+def _ask(columns: Sequence[str], boxes: np.ndarray, k: int):
+    """Search a block for its own places, and list those that other blocks may hold nearer ones for."""
 
     def run(table: pa.Table) -> pa.Table:
         points, own = _matrix(table, columns), table.column("part")[0].as_py()
-        rows, distance = nearest(points, _by_first_id(table), points, np.full(len(points), np.inf), k)
-        reach = distance[:, -1]
-        visits = [
+        reach = nearest(points, _by_first_id(table), points, np.full(len(points), np.inf), k)[1][:, -1]
+        asked = [
             (np.flatnonzero(_box_distance(points, points, *box) <= reach * MARGIN), part)
             for part, box in enumerate(boxes)
             if part != own
         ]
-        visitors = np.concatenate([np.zeros(0, dtype=np.int64), *(who for who, _ in visits)])
-        parts = np.repeat(np.array([part for _, part in visits], dtype=np.int32), [len(who) for who, _ in visits])
-        parts = parts[np.argsort(visitors, kind="stable")]
-        offsets = np.append(0, np.cumsum(np.bincount(visitors, minlength=len(points))))
-        return pa.table(
-            {c: table.column(c) for c in columns}
-            | {
-                "found": _lists(table, rows, distance, reach),
-                "reach": reach,
-                "parts": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(parts, pa.int32())),
-            }
-        )
+        who = np.concatenate([np.zeros(0, dtype=np.int64), *(who for who, _ in asked)])
+        parts = np.repeat(np.array([part for _, part in asked], dtype=np.int32), [len(who) for who, _ in asked])
+        places = {c: points[who, i] for i, c in enumerate(columns)}
+        return pa.table(places | {"reach": reach[who], "home": np.full(len(who), own, dtype=np.int32), "part": parts})
 
     return run
 
 
-def _search_visitors(columns: Sequence[str], k: int):
-    """Search a partition for places of others, as far as each of these reaches."""
+def _answer(columns: Sequence[str], k: int):
+    """The places of a block that may be among the nearest of places in others, once for each other block."""
 
-    def run(table: pa.Table, visitors: pa.Table) -> pa.Table:
-        reach = visitors.column("reach").to_numpy()
-        rows, distance = nearest(_matrix(table, columns), _by_first_id(table), _matrix(visitors, columns), reach, k)
-        return pa.table({c: visitors.column(c) for c in columns} | {"found": _lists(table, rows, distance, reach)})
+    def run(table: pa.Table, asking: pa.Table) -> pa.Table:
+        reach, home = asking.column("reach").to_numpy(), asking.column("home").to_numpy()
+        rows, distance = nearest(_matrix(table, columns), _by_first_id(table), _matrix(asking, columns), reach, k)
+        hit = (rows >= 0) & (distance <= reach[:, None] * MARGIN)
+        homes, rows = np.unique([np.broadcast_to(home[:, None], rows.shape)[hit], rows[hit]], axis=1)
+        return _places(table, columns).take(pa.array(rows)).append_column("part", pa.array(homes, pa.int32()))
+
+    return run
+
+
+def _finish(columns: Sequence[str], k: int):
+    """The nearest places of each place of a block, given those that other blocks answered with."""
+
+    def run(table: pa.Table, answers: pa.Table) -> pa.Table:
+        own = _matrix(table, columns)
+        table = pa.concat_tables([_places(table, columns), _places(answers, columns)])
+        rows, distance = nearest(_matrix(table, columns), _by_first_id(table), own, np.full(len(own), np.inf), k)
+        ids = table.column("ids").combine_chunks()
+        hit = rows >= 0
+        places = pa.StructArray.from_arrays([pa.array(distance[hit]), ids.take(pa.array(rows[hit]))], ["distance", "ids"])
+        offsets = pa.array(np.append(0, np.cumsum(hit.sum(axis=1))), pa.int32())
+        return pa.table({"ids": ids[: len(own)], "found": pa.ListArray.from_arrays(offsets, places)})
 
     return run
 
@@ -142,8 +180,8 @@ def nearest_neighbours(points: DataFrame, id_col: str, columns: Sequence[str], k
     """``(id, rank, neighbour_id, distance)``: the ``k`` other points nearest to each point.
 
     Distance is Euclidean over ``columns``, which must be finite doubles; equal distances rank
-    by id.  Ids must be unique.  List the column with the most different values first, as it
-    decides most about the partitions.  Points have fewer neighbours only where there are no more.
+    by id.  Ids must be unique.  ``points`` is read twice.  Points have fewer neighbours only
+    where there are no more.
     """
     columns = list(columns)
     most = k + 1  # a point is among the first ids of its own place
@@ -151,31 +189,39 @@ def nearest_neighbours(points: DataFrame, id_col: str, columns: Sequence[str], k
     first = F.row_number().over(Window.partitionBy(*columns).orderBy("id"))
     places = points.withColumn("n", first).filter(F.col("n") <= most)
     places = materialize(places.groupBy(*columns).agg(F.sort_array(F.collect_list("id")).alias("ids")))
-    # With the cube root of the number of places, partitions stay wider than the usual search.
-    n_parts = max(points.sparkSession.sparkContext.defaultParallelism, round(places.count() ** (1 / 3)))
-    placed = materialize(places.repartitionByRange(n_parts, *columns).withColumn("part", F.spark_partition_id()))
+    # With the cube root of the number of places, blocks stay wider than the usual search.
+    n_places = places.count()
+    depth = math.ceil(math.log2(max(2, points.sparkSession.sparkContext.defaultParallelism, n_places ** (1 / 3))))
+    n_parts = 2**depth
+    sample = places.select(*columns).sample(min(1.0, SAMPLED * n_parts / max(1, n_places)), seed=1).collect()
+    cuts = _cuts(np.array(sample, dtype=np.float64).reshape(-1, len(columns)), depth)
+    placed = places.withColumn("part", _block(columns, cuts, depth))
 
     sides = [side(c) for side in (F.min, F.max) for c in columns]
-    boxes = np.full((n_parts, 2, len(columns)), np.inf)  # an empty partition is infinitely far
+    boxes = np.full((n_parts, 2, len(columns)), np.inf)  # an empty block is infinitely far
     for row in placed.groupBy("part").agg(*sides).collect():
         boxes[row[0]] = np.array(row[1:]).reshape(2, -1)
 
     place = ", ".join(f"`{c}` double" for c in columns)
-    id_type = points.schema["id"].dataType.simpleString()
-    found = f"{place}, found array<struct<distance: double, ids: array<{id_type}>>>"
+    ids = f"ids array<{points.schema['id'].dataType.simpleString()}>"
     # A fixed number of partitions: these are small in bytes, but not in work.
-    searched = placed.repartition(n_parts, "part").groupBy("part")
-    own = searched.applyInArrow(_search_own(columns, boxes, most), f"{found}, reach double, parts array<int>")
-    own = materialize(own)
-    visitors = own.select(*columns, "reach", F.explode("parts").alias("part")).repartition(n_parts, "part")
-    wider = searched.cogroup(visitors.groupBy("part")).applyInArrow(_search_visitors(columns, most), found)
-
-    # A place has one short list from each partition that was searched for it.
-    lists = own.select(*columns, "found").union(wider).groupBy(*columns).agg(F.flatten(F.collect_list("found")).alias("found"))
+    blocks = placed.repartition(n_parts, "part").groupBy("part")
+    asking = blocks.applyInArrow(_ask(columns, boxes, most), f"{place}, reach double, home int, part int")
+    asking = asking.repartition(n_parts, "part").groupBy("part")
+    answers = blocks.cogroup(asking).applyInArrow(_answer(columns, most), f"{place}, {ids}, part int")
+    answers = answers.repartition(n_parts, "part").groupBy("part")
+    found = blocks.cogroup(answers).applyInArrow(_finish(columns, most), f"{ids}, found array<struct<distance: double, {ids}>>")
+
     each = F.transform("found", lambda f: F.transform(f["ids"], lambda i: F.struct(f["distance"].alias("distance"), i.alias("id"))))
-    lists = lists.select(*columns, F.slice(F.array_sort(F.flatten(each)), 1, most).alias("near"))
-    others = F.slice(F.filter("near", lambda n: n["id"] != F.col("id")), 1, k)
-    ranked = points.join(lists, columns).select("id", F.posexplode(others).alias("rank", "near"))
+    near = found.select("ids", F.slice(F.array_sort(F.flatten(each)), 1, most).alias("near"))
+    near = near.select(F.explode("ids").alias("id"), "near")
+    near = near.select("id", F.slice(F.filter("near", lambda n: n["id"] != F.col("id")), 1, k).alias("near"))
+    # Points that their place left out are at distance 0 from its first ids.
+    full = places.filter(F.size("ids") == most)
+    left_out = points.join(full, columns).filter(F.col("id") > F.get("ids", F.lit(k)))
+    same_place = F.transform(F.slice("ids", 1, k), lambda i: F.struct(F.lit(0.0).alias("distance"), i.alias("id")))
+    near = near.union(left_out.select("id", same_place.alias("near")))
+    ranked = near.select("id", F.posexplode("near").alias("rank", "near"))
     return ranked.select(
         F.col("id").alias(id_col), (F.col("rank") + 1).alias("rank"), F.col("near.id").alias("neighbour_id"), "near.distance"
     )

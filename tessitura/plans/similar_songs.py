@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from tessitura.functions.cleaning import finite_or_zero
 from tessitura.operators.neighbours import nearest_neighbours
+from tessitura.session import materialize
 from tessitura.sources import tables
 
 #: Measures that make songs alike; durations differ most, so they lead.
@@ -30,5 +31,5 @@ def similar_songs(spark: SparkSession, base_dir: str, k: int = NEIGHBOURS) -> Da
     """The ten songs nearest to each song in duration, loudness and tempo, all weighing alike."""
     songs = tables.songs(spark, base_dir)
     points = songs.select("track_id", *(finite_or_zero(F.col(m).cast("double"), T.DoubleType()).alias(m) for m in MEASURES))
-    points = standardized(points.dropDuplicates(["track_id"]), MEASURES)
-    return nearest_neighbours(points, "track_id", MEASURES, k)
+    points = materialize(points.dropDuplicates(["track_id"]))
+    return nearest_neighbours(standardized(points, MEASURES), "track_id", MEASURES, k)

@@ -36,3 +36,17 @@ def test_few_points(spark):
     assert found == {(1, 1, 3, 1.0), (1, 2, 2, 3.0), (2, 1, 3, 2.0), (2, 2, 1, 3.0), (3, 1, 1, 1.0), (3, 2, 2, 2.0)}
     assert nearest_neighbours(points.limit(1), "id", ["x"]).count() == 0
     assert nearest_neighbours(points.limit(0), "id", ["x"]).count() == 0
+
+
+def test_lists_of_neighbours_stay_in_place(spark, shuffled):
+    rng = random.Random(5)
+    rows = [(i, rng.random(), rng.random(), rng.random()) for i in range(4000)]
+    found = nearest_neighbours(spark.createDataFrame(rows, "id long, a double, b double, c double"), "id", ["a", "b", "c"])
+    # The places nearest to a point take over 600 bytes as a list.
+    assert shuffled(found, "dataSize") < len(rows) * 600
+
+
+def test_one_place_holds_all_points(spark):
+    points = spark.createDataFrame([(i, 0.0, -1.5) for i in range(40)], "id long, x double, y double")
+    found = {(r["id"], r["rank"]): (r["neighbour_id"], r["distance"]) for r in nearest_neighbours(points, "id", ["x", "y"], 3).collect()}
+    assert found == {(i, rank): (n, 0.0) for i in range(40) for rank, n in enumerate([n for n in range(5) if n != i][:3], 1)}
