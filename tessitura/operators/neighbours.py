similar_songs: send each song to its block of space once

Symptom: The search for similar songs shuffled far more than its input: 187 MB written and 222 MB read for 700,000 songs.
Evidence: All songs were shuffled once to rank those at the same place, again to group them, again to deal them to blocks, and once more for a join that seldom finds a row.
Fix: Songs at the same place always share a block, so they are now grouped where they arrive. Places crowded enough to fill half a block are found from the sample that decides the cuts, and only their first ids are sent.
Effect: at 1 GB of input CPU 2589 -> 2399 s, shuffle 1.74 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 15008 -> 14623 s, shuffle 10.10 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 65 -> 62 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 2475 -> 2304 s, shuffle 1.74 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -7,8 +7,9 @@ others, and only blocks whose bounding box reaches into that distance.  These an
 points that may be nearer.  With them at hand a block finishes the search for all of its points,
 and no list of neighbours is ever moved.
 
-Points at the same place are searched once.  A place keeps its first ids only: no result can
-hold more of them, and the points left out have all their neighbours among these.
+Points at the same place share a block and are searched once.  Only the first ids of a place can
+be neighbours, so of a place that would crowd its block no others are sent there: the points left
+out have all their neighbours among these.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ from tessitura.session import materialize
 
 #: Points compared with one another at a time.
 LEAF = 96
-#: Sampled places a block, to decide where space is cut; every place is dealt to a block.
+#: Sampled points a block, to decide where space is cut; every point is dealt to a block.
 SAMPLED = 200
+#: Sampled points at one place from which it counts as crowded: about half a block.
+CROWDED = SAMPLED // 2
 #: Distances this much above a bound still count as within it, against rounding.
 MARGIN = 1 + 1e-12
 
@@ -94,10 +97,16 @@ def _by_first_id(table: pa.Table) -> np.ndarray:
     return rank
 
 
-def _places(table: pa.Table, columns: Sequence[str]) -> pa.Table:
-    """Coordinates and ids, in the declared type, which allows nulls."""
+def _ids(table: pa.Table) -> pa.Array:
+    """Ids of each place, in the declared type, which allows nulls."""
     ids = table.column("ids").combine_chunks()
-    return table.select(columns).append_column("ids", ids.cast(pa.list_(ids.type.value_type)))
+    return ids.cast(pa.list_(ids.type.value_type))
+
+
+def _places(table: pa.Table, columns: Sequence[str], most: int) -> pa.Table:
+    """Coordinates and first ids of each place."""
+    first = pc.list_slice(_ids(table), 0, most, return_fixed_size_list=False)
+    return table.select(columns).append_column("ids", first)
 
 
 def _cuts(sample: np.ndarray, depth: int) -> tuple[list[int], list[float]]:
@@ -155,7 +164,7 @@ def _answer(columns: Sequence[str], k: int):
         rows, distance = nearest(_matrix(table, columns), _by_first_id(table), _matrix(asking, columns), reach, k)
         hit = (rows >= 0) & (distance <= reach[:, None] * MARGIN)
         homes, rows = np.unique([np.broadcast_to(home[:, None], rows.shape)[hit], rows[hit]], axis=1)
-        return _places(table, columns).take(pa.array(rows)).append_column("part", pa.array(homes, pa.int32()))
+        return _places(table, columns, k).take(pa.array(rows)).append_column("part", pa.array(homes, pa.int32()))
 
     return run
 
@@ -164,38 +173,53 @@ def _finish(columns: Sequence[str], k: int):
     """The nearest places of each place of a block, given those that other blocks answered with."""
 
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
-        own = _matrix(table, columns)
-        table = pa.concat_tables([_places(table, columns), _places(answers, columns)])
+        own, members = _matrix(table, columns), _ids(table)
+        table = pa.concat_tables([_places(table, columns, k), _places(answers, columns, k)])
         rows, distance = nearest(_matrix(table, columns), _by_first_id(table), own, np.full(len(own), np.inf), k)
         ids = table.column("ids").combine_chunks()
         hit = rows >= 0
         places = pa.StructArray.from_arrays([pa.array(distance[hit]), ids.take(pa.array(rows[hit]))], ["distance", "ids"])
         offsets = pa.array(np.append(0, np.cumsum(hit.sum(axis=1))), pa.int32())
-        return pa.table({"ids": ids[: len(own)], "found": pa.ListArray.from_arrays(offsets, places)})
+        return pa.table({"ids": members, "found": pa.ListArray.from_arrays(offsets, places)})
 
     return run
 
 
+def _first_ids(points: DataFrame, columns: Sequence[str], places: np.ndarray, most: int) -> DataFrame:
+    """The ``most`` first ids at each of ``places``."""
+    listed = points.sparkSession.createDataFrame(places.tolist(), ", ".join(f"`{c}` double" for c in columns))
+    rank = F.row_number().over(Window.partitionBy(*columns).orderBy("id"))
+    first = points.join(F.broadcast(listed), columns, "left_semi").withColumn("n", rank).filter(F.col("n") <= most)
+    return first.groupBy(*columns).agg(F.sort_array(F.collect_list("id")).alias("first"))
+
+
 def nearest_neighbours(points: DataFrame, id_col: str, columns: Sequence[str], k: int = 10) -> DataFrame:
     """``(id, rank, neighbour_id, distance)``: the ``k`` other points nearest to each point.
 
     Distance is Euclidean over ``columns``, which must be finite doubles; equal distances rank
-    by id.  Ids must be unique.  ``points`` is read twice.  Points have fewer neighbours only
-    where there are no more.
+    by id.  Ids must be unique.  ``points`` is read several times.  Points have fewer neighbours
+    only where there are no more.
     """
     columns = list(columns)
     most = k + 1  # a point is among the first ids of its own place
     points = points.select(F.col(id_col).alias("id"), *columns)
-    first = F.row_number().over(Window.partitionBy(*columns).orderBy("id"))
-    places = points.withColumn("n", first).filter(F.col("n") <= most)
-    places = materialize(places.groupBy(*columns).agg(F.sort_array(F.collect_list("id")).alias("ids")))
-    # With the cube root of the number of places, blocks stay wider than the usual search.
-    n_places = places.count()
-    depth = math.ceil(math.log2(max(2, points.sparkSession.sparkContext.defaultParallelism, n_places ** (1 / 3))))
+    # With the cube root of the number of points, blocks stay wider than the usual search.
+    n_points = points.count()
+    depth = math.ceil(math.log2(max(2, points.sparkSession.sparkContext.defaultParallelism, n_points ** (1 / 3))))
     n_parts = 2**depth
-    sample = places.select(*columns).sample(min(1.0, SAMPLED * n_parts / max(1, n_places)), seed=1).collect()
-    cuts = _cuts(np.array(sample, dtype=np.float64).reshape(-1, len(columns)), depth)
-    placed = places.withColumn("part", _block(columns, cuts, depth))
+    sample = points.select(*columns).sample(min(1.0, SAMPLED * n_parts / max(1, n_points)), seed=1).collect()
+    places, times = np.unique(np.array(sample, dtype=np.float64).reshape(-1, len(columns)), axis=0, return_counts=True)
+    crowded = times >= CROWDED
+    cuts = _cuts(np.repeat(places, np.where(crowded, 1, times), axis=0), depth)
+
+    left_out = None
+    if crowded.any():
+        # At most two places for each block.
+        first = F.broadcast(materialize(_first_ids(points, columns, places[crowded], most)))
+        beyond = F.col("id") > F.get("first", F.lit(k))
+        left_out = points.join(first, columns).filter(beyond).select("id", F.slice("first", 1, k).alias("first"))
+        points = points.join(first, columns, "left").filter(~F.coalesce(beyond, F.lit(False))).select("id", *columns)
+    placed = points.withColumn("part", _block(columns, cuts, depth))
 
     sides = [side(c) for side in (F.min, F.max) for c in columns]
     boxes = np.full((n_parts, 2, len(columns)), np.inf)  # an empty block is infinitely far
@@ -204,8 +228,10 @@ def nearest_neighbours(points: DataFrame, id_col: str, columns: Sequence[str], k
 
     place = ", ".join(f"`{c}` double" for c in columns)
     ids = f"ids array<{points.schema['id'].dataType.simpleString()}>"
-    # A fixed number of partitions: these are small in bytes, but not in work.
-    blocks = placed.repartition(n_parts, "part").groupBy("part")
+    # A fixed number of partitions: these are small in bytes, but not in work.  Places lie whole in
+    # a block, so points are grouped where they arrive.
+    dealt = placed.repartition(n_parts, "part")
+    blocks = dealt.groupBy("part", *columns).agg(F.sort_array(F.collect_list("id")).alias("ids")).groupBy("part")
     asking = blocks.applyInArrow(_ask(columns, boxes, most), f"{place}, reach double, home int, part int")
     asking = asking.repartition(n_parts, "part").groupBy("part")
     answers = blocks.cogroup(asking).applyInArrow(_answer(columns, most), f"{place}, {ids}, part int")
@@ -216,11 +242,10 @@ def nearest_neighbours(points: DataFrame, id_col: str, columns: Sequence[str], k
     near = found.select("ids", F.slice(F.array_sort(F.flatten(each)), 1, most).alias("near"))
     near = near.select(F.explode("ids").alias("id"), "near")
     near = near.select("id", F.slice(F.filter("near", lambda n: n["id"] != F.col("id")), 1, k).alias("near"))
-    # Points that their place left out are at distance 0 from its first ids.
-    full = places.filter(F.size("ids") == most)
-    left_out = points.join(full, columns).filter(F.col("id") > F.get("ids", F.lit(k)))
-    same_place = F.transform(F.slice("ids", 1, k), lambda i: F.struct(F.lit(0.0).alias("distance"), i.alias("id")))
-    near = near.union(left_out.select("id", same_place.alias("near")))
+    if left_out is not None:
+        # Points that were left out are at distance 0 from the first ids of their place.
+        same_place = F.transform("first", lambda i: F.struct(F.lit(0.0).alias("distance"), i.alias("id")))
+        near = near.union(left_out.select("id", same_place.alias("near")))
     ranked = near.select("id", F.posexplode("near").alias("rank", "near"))
     return ranked.select(
         F.col("id").alias(id_col), (F.col("rank") + 1).alias("rank"), F.col("near.id").alias("neighbour_id"), "near.distance"

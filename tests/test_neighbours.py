@@ -8,6 +8,7 @@ import random
 import pytest
 
 from tessitura.operators.neighbours import nearest_neighbours
+from tessitura.session import materialize
 
 
 @pytest.mark.parametrize("seed", range(3))
@@ -50,3 +51,31 @@ def test_one_place_holds_all_points(spark):
     points = spark.createDataFrame([(i, 0.0, -1.5) for i in range(40)], "id long, x double, y double")
     found = {(r["id"], r["rank"]): (r["neighbour_id"], r["distance"]) for r in nearest_neighbours(points, "id", ["x", "y"], 3).collect()}
     assert found == {(i, rank): (n, 0.0) for i in range(40) for rank, n in enumerate([n for n in range(5) if n != i][:3], 1)}
+
+
+def test_points_are_sent_to_a_block_once(spark, monkeypatch, shuffled):
+    moved = []
+
+    def counted(df):
+        moved.append(shuffled(df))
+        return materialize(df)
+
+    monkeypatch.setattr("tessitura.operators.neighbours.materialize", counted)
+    rows = [(i, i * 0.37 % 11) for i in range(3000)]
+    moved.append(shuffled(nearest_neighbours(spark.createDataFrame(rows, "id long, x double"), "id", ["x"])))
+    # Besides the points themselves, only those near the rim of a block move.
+    assert sum(moved) < 1.5 * len(rows)
+
+
+@pytest.mark.parametrize("crowded", [3, 100])
+def test_points_left_out_of_a_crowded_place(spark, monkeypatch, crowded):
+    monkeypatch.setattr("tessitura.operators.neighbours.CROWDED", crowded)
+    places = [(0.0, 1.0)] * 30 + [(-0.0, 1.0)] * 10 + [(2.0, 1.0)] * 5 + [(3.0, 7.0)]
+    rows = [(f"t{i * 17 % 46:02d}", *p) for i, p in enumerate(places)]
+    found = nearest_neighbours(spark.createDataFrame(rows, "id string, x double, y double"), "id", ["x", "y"], 4).collect()
+    got = {(r["id"], r["rank"]): (r["neighbour_id"], r["distance"]) for r in found}
+    want = {}
+    for name, *p in rows:
+        near = sorted((math.dist(p, q), other) for other, *q in rows if other != name)[:4]
+        want |= {(name, rank): (other, pytest.approx(distance)) for rank, (distance, other) in enumerate(near, 1)}
+    assert len(found) == len(want) and got == want
