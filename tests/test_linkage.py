@@ -148,6 +148,25 @@ def test_pairing_shuffles_points_and_not_pairs(spark, shuffled):
     assert 0 < rows < 10 * n
 
 
+def test_one_shuffle_serves_both_sides_of_a_pair(spark, shuffled):
+    n = 2000
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = shuffled(lk.pairwise_distances(frame(spark, [i * 0.37 % 500 for i in range(n)]), "id", "x", 0.5))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert n <= rows < 2 * n
+
+
+def test_pairs_of_odd_points(spark):
+    nan, inf = float("nan"), float("inf")
+    rows = [("a", 1.0), ("a", 1.2), ("b", 1.1), (None, 1.1), ("c", None), ("d", nan), ("e", nan), ("f", inf), ("g", -0.1), ("h", 0.1), ("i", -0.0)]
+    found = lk.pairwise_distances(spark.createDataFrame(rows, "id string, x double"), "id", "x", 0.25).collect()
+    near = sorted((a, b, abs(x - y)) for a, x in rows for b, y in rows if a and b and a != b and None not in (x, y) and abs(x - y) <= 0.25)
+    assert sorted(tuple(r) for r in found) == near
+    assert lk.pairwise_distances(spark.createDataFrame([], "id string, x double"), "id", "x", 0.25).count() == 0
+
+
 def test_gaps_across_buckets(spark):
     values = [float(v) for v in range(0, 200, 3)]
     gaps = lk.neighbour_gaps(lk.distinct_values(frame(spark, values), "id", "x")).collect()
