@@ -61,7 +61,7 @@ def ngrams(text: str | None) -> np.ndarray:
     text = text or ""
     shape = SHAPE[np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)]
     shape = shape[~((np.diff(shape, prepend=0) == 0) & JOINED[shape])].astype(np.uint64)
-    seen = np.zeros(FEATURES, dtype=bool)
+    seen = np.zeros(HASHED + 1, dtype=bool)
     code = np.zeros(len(shape) + 1, dtype=np.uint64)
     for n in range(1, min(LONGEST, len(shape)) + 1):
         code = (code[:-1] << np.uint64(8)) | shape[n - 1 :]
@@ -70,9 +70,10 @@ def ngrams(text: str | None) -> np.ndarray:
     seen[HASHED] = any(a == b == c for a, b, c in zip(words, words[1:], words[2:]))
     hashes = [crc32(word.encode("utf-8", "surrogatepass")) for word in WORD.findall(text.lower())]
     single = np.array(hashes, dtype=np.uint64) * MIX
-    for code in (single, (single[:-1] ^ (single[:-1] >> np.uint64(32))) * MIX + single[1:]):
-        seen[HASHED + 1 + ((code * MIX) >> np.uint64(64 - WORD_BITS)).astype(np.int64)] = True
-    return np.flatnonzero(seen)
+    pairs = (single[:-1] ^ (single[:-1] >> np.uint64(32))) * MIX + single[1:]
+    # A text has few of the many word features, so these are sorted and not looked for among all.
+    found = np.union1d(*((code * MIX) >> np.uint64(64 - WORD_BITS) for code in (single, pairs)))
+    return np.concatenate([np.flatnonzero(seen), HASHED + 1 + found.astype(np.int64)])
 
 
 @dataclass

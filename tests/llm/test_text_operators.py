@@ -6,6 +6,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -387,6 +388,25 @@ def test_quality_tells_prose_apart_by_its_words(spark):
     assert len(quality.ngrams("\u592a\u9633")) > len(quality.ngrams("\u592a"))
 
 
+def test_quality_features_of_odd_texts():
+    assert [len(quality.ngrams(text)) for text in (None, "", "a", "\n")] == [0, 0, 2, 1]
+    assert quality.HASHED in quality.ngrams("no no no") and quality.HASHED not in quality.ngrams("no no yes no")
+    for text in ("One two, one two!", "\ud800 \u00e9\u00e9", "\u592a\u9633 \u592a\u9633", "x " * 5000):
+        found = quality.ngrams(text)
+        assert (np.diff(found) > 0).all() and 0 <= found[0] and found[-1] < quality.FEATURES
+
+
+def test_quality_features_take_no_pass_over_all_features():
+    quality.ngrams("warm")
+    tracemalloc.start()
+    try:
+        quality.ngrams("a short text")
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < quality.FEATURES
+
+
 def test_quality_needs_two_classes(spark):
     assert quality.fit(spark.createDataFrame([(1, "a", 0)], DOCS + ", label int")).score("b") < 0.5
     assert quality.fit(spark.createDataFrame([], DOCS + ", label int")).score("b") > 0.5
